@@ -211,3 +211,29 @@ def distinct_tickers_per_year(bars: DataFrame, rsd: float = 0.01, tz: str = MARK
     return keyed.groupBy(F.year("day").alias("year")).agg(
         F.approx_count_distinct("ticker", rsd).cast("bigint").alias("tickers")
     )
+
+
+def period_partials(bars: DataFrame, interval: str, tz: str = MARKET_TZ) -> DataFrame:
+    """Per (ticker, period): bar count and, per price column, the sum and the
+    count of non-null values - the mergeable state of a rollup."""
+    keyed = day_partials(bars, tz).withColumn("period", period_start(F.col("day"), interval))
+    return merge_partials(keyed, ["ticker", "period"])
+
+
+def merge_partials(partials: DataFrame, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:
+    """Combine rollup states of the same keys (sums and counts add up; a
+    ``flag`` is true if any combined state has it)."""
+    aggs = [F.sum("bars").alias("bars")]
+    for src in AVG_SOURCES.values():
+        aggs.append(F.sum(f"sum_{src}").alias(f"sum_{src}"))
+        aggs.append(F.sum(f"n_{src}").alias(f"n_{src}"))
+    aggs += [F.max(f).alias(f) for f in flags]
+    return partials.groupBy(*keys).agg(*aggs)
+
+
+def means_of_partials(partials: DataFrame) -> list[Column]:
+    """The five means of a rollup state (NULL without values)."""
+    return [
+        F.when(F.col(f"n_{src}") > 0, F.col(f"sum_{src}") / F.col(f"n_{src}")).alias(avg)
+        for avg, src in AVG_SOURCES.items()
+    ]

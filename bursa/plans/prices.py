@@ -212,3 +212,43 @@ def run_distinct_tickers_approx(spark: SparkSession, tables_dir: str) -> DataFra
     return prices.distinct_tickers_per_year(_bars(spark, tables_dir)).select(
         F.col("year").cast("int").alias("year"), "tickers"
     )
+
+
+def _month_state_schema() -> T.StructType:
+    fields = [T.StructField("ticker", T.StringType()), T.StructField("bars", T.LongType())]
+    for src in schemas.AVG_SOURCES.values():
+        fields += [T.StructField(f"sum_{src}", T.DoubleType()), T.StructField(f"n_{src}", T.LongType())]
+    fields += [T.StructField("updated", T.BooleanType()), T.StructField("Month", T.DateType())]
+    return T.StructType(fields)
+
+
+def merge_late_bars(spark: SparkSession, increment: DataFrame, table: str, staging: str) -> None:
+    """Fold late-landing bars into a monthly rollup table kept as mergeable
+    state (sums and counts) partitioned by Month.  Only the months the
+    increment touches are read, combined and rewritten (through ``staging``);
+    a ticker-month that received bars is flagged ``updated``."""
+    fresh = prices.period_partials(increment, "monthly").withColumnRenamed("period", "Month")
+    fresh = fresh.withColumn("updated", F.lit(True))
+    touched = fresh.select("Month").distinct()
+    current = read(spark, table, _month_state_schema()).join(touched, "Month", "left_semi")
+    combined = prices.merge_partials(
+        current.withColumn("updated", F.lit(False)).unionByName(fresh), ["ticker", "Month"], ["updated"]
+    )
+    sinks.write_partitioned(combined, staging, ["Month"])
+    sinks.replace_partitions(read(spark, staging, _month_state_schema()), table, ["Month"])
+
+
+def run_late_bar_rollup_merge(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = LATE_CUTOFF) -> DataFrame:
+    """Monthly rollups built from the bars landed before ``cutoff``, then
+    brought up to date with the bars landed since; only the touched months
+    are rewritten.  Returns the means over all bars with the ``updated``
+    flag of each ticker-month."""
+    out = run_dir(spark, "late_bar_merge")
+    table = f"{out}/monthly_state"
+    bars = _bars(spark, tables_dir)
+    baseline = prices.period_partials(bars.where(F.col("ingested_at") < F.lit(cutoff)), "monthly")
+    baseline = baseline.withColumnRenamed("period", "Month").withColumn("updated", F.lit(False))
+    sinks.write_partitioned(baseline, table, ["Month"])
+    merge_late_bars(spark, bars.where(F.col("ingested_at") >= F.lit(cutoff)), table, f"{out}/staging")
+    state = read(spark, table, _month_state_schema())
+    return state.select("ticker", "Month", *prices.means_of_partials(state), "updated")

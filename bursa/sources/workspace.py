@@ -1,8 +1,9 @@
 """Where jobs keep the tables they write.
 
 Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir``; every run takes a fresh sub-folder so that runs
-never overwrite each other's output.
+``spark.checkpoint.dir`` (or, when a session names none, under its SQL
+warehouse folder); every run takes a fresh sub-folder so that runs never
+overwrite each other's output.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
