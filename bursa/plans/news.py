@@ -59,39 +59,48 @@ def _facet(spark: SparkSession, tables_dir: str, name: str, value) -> DataFrame:
     return _articles(spark, tables_dir).select("_id", value.alias(name))
 
 
-T_, B_, D_ = F.col("judul"), F.col("konten"), F.col("tanggal_artikel")
+def _title():
+    return F.col("judul")
+
+
+def _body():
+    return F.col("konten")
+
+
+def _date():
+    return F.col("tanggal_artikel")
 
 
 def run_news_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _facet(spark, tables_dir, "company", rules.company(T_, B_))
+    return _facet(spark, tables_dir, "company", rules.company(_title(), _body()))
 
 
 def run_news_speaker(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _facet(spark, tables_dir, "speaker", rules.speaker(B_))
+    return _facet(spark, tables_dir, "speaker", rules.speaker(_body()))
 
 
 def run_news_who(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _facet(spark, tables_dir, "who", rules.who(T_, B_))
+    return _facet(spark, tables_dir, "who", rules.who(_title(), _body()))
 
 
 def run_news_what(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _facet(spark, tables_dir, "what", rules.what(T_, B_))
+    return _facet(spark, tables_dir, "what", rules.what(_title(), _body()))
 
 
 def run_news_when(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _facet(spark, tables_dir, "when", rules.when(D_, B_))
+    return _facet(spark, tables_dir, "when", rules.when(_date(), _body()))
 
 
 def run_news_where(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _facet(spark, tables_dir, "where", rules.where(B_))
+    return _facet(spark, tables_dir, "where", rules.where(_body()))
 
 
 def run_news_why(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _facet(spark, tables_dir, "why", rules.why(B_))
+    return _facet(spark, tables_dir, "why", rules.why(_body()))
 
 
 def run_news_how(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _facet(spark, tables_dir, "how", rules.how(B_))
+    return _facet(spark, tables_dir, "how", rules.how(_body()))
 
 
 def run_count_processed_news(spark: SparkSession, tables_dir: str) -> DataFrame:
