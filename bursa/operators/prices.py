@@ -2,10 +2,11 @@
 
 A rollup is the plain mean of Open, Close, High, Low and Volume over the bars
 of one ticker and one exchange-calendar period.  Means skip NULL, propagate
-NaN and are NULL when a group has no value.  All three intervals are built
-from one aggregation of the bars to (ticker, day) partial sums and counts; the
-monthly and yearly levels then sum those partials, so the bars are shuffled
-once, already combined map-side, whatever the share of a hot ticker.
+NaN and are NULL when a group has no value.  The three intervals are built
+in one pass: every bar is expanded into its day, month and year keys inside
+the map stage and the (sum, count) states are combined map-side before the
+single shuffle, so a hot ticker's many bars leave each task as one row per
+period.
 """
 
 from __future__ import annotations
@@ -81,45 +82,37 @@ def yearly_rollup(bars: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
 def day_partials(bars: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     """Per (ticker, day): number of bars and, per price column, the sum and the
     count of non-null values.  Sums keep NaN, so means built from them do too."""
+    return _state_aggregate(dated_bars(bars, tz), ["ticker", "day"])
+
+
+def _state_aggregate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("bars")]
     for src in AVG_SOURCES.values():
         aggs.append(F.sum(F.col(src).cast("double")).alias(f"sum_{src}"))
         aggs.append(F.count(src).alias(f"n_{src}"))
-    return dated_bars(bars, tz).groupBy("ticker", "day").agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs)
 
 
-def _means_from_partials(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = []
-    for src in AVG_SOURCES.values():
-        sums.append(F.sum(f"sum_{src}").alias(f"sum_{src}"))
-        sums.append(F.sum(f"n_{src}").alias(f"n_{src}"))
-    grouped = partials.groupBy(*keys).agg(*sums)
-    return grouped.select(
-        *keys,
-        *[
-            F.when(F.col(f"n_{src}") > 0, F.col(f"sum_{src}") / F.col(f"n_{src}")).alias(avg)
-            for avg, src in AVG_SOURCES.items()
-        ],
+def rollup_states(bars: DataFrame, intervals: Sequence[str] = INTERVALS, tz: str = MARKET_TZ) -> DataFrame:
+    """Mergeable rollup state of every interval in one pass: each bar is
+    expanded into its (interval, period) keys inside the map stage, combined
+    map-side and shuffled once.  Columns: ticker, interval, period, bars and
+    per price column ``sum_*`` and ``n_*``."""
+    keys = F.array(
+        *[F.struct(F.lit(i).alias("interval"), period_start(F.col("day"), i).alias("period")) for i in intervals]
     )
+    expanded = dated_bars(bars, tz).select("ticker", F.inline(keys), *AVG_SOURCES.values())
+    return _state_aggregate(expanded, ["ticker", "interval", "period"])
 
 
-def rollups_from_partials(partials: DataFrame, intervals: Sequence[str] = INTERVALS) -> DataFrame:
-    """Long form of the rollups of several intervals: ticker, interval, period
-    and the five means, from (ticker, day) partials."""
-    parts = []
-    for interval in intervals:
-        keyed = partials.withColumn("period", period_start(F.col("day"), interval))
-        means = _means_from_partials(keyed, ["ticker", "period"])
-        parts.append(means.select("ticker", F.lit(interval).alias("interval"), "period", *AVG_COLUMNS))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def rollups_from_states(states: DataFrame) -> DataFrame:
+    """Long-form rollups (ticker, interval, period, five means) of states."""
+    return states.select("ticker", "interval", "period", *means_of_partials(states))
 
 
 def all_rollups(bars: DataFrame, intervals: Sequence[str] = INTERVALS, tz: str = MARKET_TZ) -> DataFrame:
     """Long-form rollups of every interval in one pass over the bars."""
-    return rollups_from_partials(day_partials(bars, tz), intervals)
+    return rollups_from_states(rollup_states(bars, intervals, tz))
 
 
 def pack_series(rollups: DataFrame, saved_at: dt.datetime) -> DataFrame:
@@ -132,14 +125,16 @@ def pack_series(rollups: DataFrame, saved_at: dt.datetime) -> DataFrame:
     ).withColumn("saved_at", F.lit(saved_at).cast("timestamp"))
 
 
-def ticker_load_report(partials: DataFrame, requested: DataFrame) -> DataFrame:
-    """Per requested ticker (column ``ticker`` of ``requested``): bars read,
-    distinct days, months and years among them, and 'ok' or 'empty'."""
-    per_ticker = partials.groupBy("ticker").agg(
-        F.sum("bars").alias("bars"),
-        F.count(F.lit(1)).alias("daily_rows"),
-        F.count_distinct(F.trunc("day", "month")).alias("monthly_rows"),
-        F.count_distinct(F.trunc("day", "year")).alias("yearly_rows"),
+def ticker_load_report(states: DataFrame, requested: DataFrame) -> DataFrame:
+    """Per requested ticker (column ``ticker`` of ``requested``): bars read, the
+    number of daily, monthly and yearly rows built from them, and 'ok' or
+    'empty'.  Built from the rollup states, which hold one row per period."""
+    interval = F.col("interval")
+    per_ticker = states.groupBy("ticker").agg(
+        F.sum(F.when(interval == "daily", F.col("bars"))).alias("bars"),
+        F.count_if(interval == "daily").alias("daily_rows"),
+        F.count_if(interval == "monthly").alias("monthly_rows"),
+        F.count_if(interval == "yearly").alias("yearly_rows"),
     )
     joined = requested.join(per_ticker, "ticker", "left")
     counts = ["bars", "daily_rows", "monthly_rows", "yearly_rows"]
@@ -216,8 +211,8 @@ def distinct_tickers_per_year(bars: DataFrame, rsd: float = 0.01, tz: str = MARK
 def period_partials(bars: DataFrame, interval: str, tz: str = MARKET_TZ) -> DataFrame:
     """Per (ticker, period): bar count and, per price column, the sum and the
     count of non-null values - the mergeable state of a rollup."""
-    keyed = day_partials(bars, tz).withColumn("period", period_start(F.col("day"), interval))
-    return merge_partials(keyed, ["ticker", "period"])
+    keyed = dated_bars(bars, tz).withColumn("period", period_start(F.col("day"), interval))
+    return _state_aggregate(keyed, ["ticker", "period"])
 
 
 def merge_partials(partials: DataFrame, keys: Sequence[str], flags: Sequence[str] = ()) -> DataFrame:

@@ -80,13 +80,13 @@ def refresh_store(
     """Recompute the three series of ``tickers`` (all when None) from the five
     years up to ``as_of`` and replace exactly those (interval, ticker)
     partitions of the store.  Tickers without bars in the window write
-    nothing, so their old series survive.  Returns the (ticker, day) partials
-    it used, for reports.  A rerun writes the same partitions again."""
+    nothing, so their old series survive.  Returns the rollup states it
+    used, for reports.  A rerun writes the same partitions again."""
     window = prices.select_price_history(bars, tickers, as_of)
-    partials = prices.day_partials(window).persist()
-    fresh = prices.rollups_from_partials(partials).withColumn("saved_at", F.lit(saved_at).cast("timestamp"))
+    states = prices.rollup_states(window).persist()
+    fresh = prices.rollups_from_states(states).withColumn("saved_at", F.lit(saved_at).cast("timestamp"))
     sinks.replace_partitions(fresh.select(*[f.name for f in schemas.SERIES_ROWS.fields]), store_dir, STORE_KEYS)
-    return partials
+    return states
 
 
 def run_price_rollup_refresh(
@@ -97,8 +97,8 @@ def run_price_rollup_refresh(
     store; other keys keep their latest stored series.  Returns the store."""
     store_dir = f"{run_dir(spark, 'price_rollup_refresh')}/series_store"
     seed_store(spark, tables_dir, store_dir)
-    partials = refresh_store(spark, _bars(spark, tables_dir), store_dir, None, as_of, saved_at)
-    partials.unpersist()
+    states = refresh_store(spark, _bars(spark, tables_dir), store_dir, None, as_of, saved_at)
+    states.unpersist()
     return read_store(spark, store_dir)
 
 
@@ -114,8 +114,8 @@ def run_refresh_request_report(
     keyed = requests.select("request_id", ticker_key("ticker").alias("ticker"))
     wanted = keyed.where(F.col("ticker").isNotNull()).select("ticker").distinct()
     bars = prices.normalize_tickers(_bars(spark, tables_dir)).join(wanted, "ticker", "left_semi")
-    partials = refresh_store(spark, bars, store_dir, None, as_of, saved_at)
-    report = prices.ticker_load_report(partials, keyed)
+    states = refresh_store(spark, bars, store_dir, None, as_of, saved_at)
+    report = prices.ticker_load_report(states, keyed)
     return report.select("request_id", "ticker", "bars", "daily_rows", "monthly_rows", "yearly_rows", "status")
 
 
