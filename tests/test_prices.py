@@ -158,3 +158,12 @@ def test_select_history_pushes_day_window_to_scan(spark, sf001):
     df = price_jobs.run_select_price_history(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(Date" in plan
+
+
+def test_documents_unpack_to_the_rollups(spark, sf001):
+    bars = read_table(spark, sf001, "price_bars")
+    long = prices.all_rollups(bars)
+    docs = series.series_documents(prices.pack_series(long, price_jobs.SAVED_AT))
+    assert docs.schema["data"].dataType.elementType == schemas.STORED_ROW
+    back = series.unpack_series(docs).drop("saved_at")
+    assert back.exceptAll(long).count() == 0 and long.exceptAll(back).count() == 0
