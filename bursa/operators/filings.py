@@ -106,3 +106,16 @@ __all__ = [
     "measure_rejects",
     "ratio_report",
 ]
+
+
+def any_measure_key(doc_json: Column, measures: Sequence[str] = MEASURES) -> Column:
+    """True when the raw JSON document names at least one measure, even with
+    an explicit null value - the test a typed column cannot make."""
+    keys = F.array(*[F.lit(m) for m in measures])
+    return F.coalesce(F.arrays_overlap(F.json_object_keys(doc_json), keys), F.lit(False))
+
+
+def filter_raw_documents(docs: DataFrame, json_col: str = "value", measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Keep raw JSON filing documents (one per row of ``json_col``, as
+    ``spark.read.text`` gives them) that name at least one measure."""
+    return docs.where(any_measure_key(F.col(json_col), measures))

@@ -210,3 +210,13 @@ def test_model_scores_every_filing(spark, data_root):
     test = scored[scored.split == "test"]
     majority = test.IsProfitable.value_counts(normalize=True).max()
     assert (test.predicted == test.IsProfitable).mean() >= majority - 0.05
+
+
+def test_raw_documents_keep_explicit_null_measures(spark):
+    # Made-up raw filing documents.
+    docs = spark.createDataFrame(
+        [('{"EntityCode": "A", "Assets": null}',), ('{"EntityCode": "B"}',), ('{"Cash": "n/a"}',), ("not json",)],
+        "value string",
+    )
+    kept = [r.value for r in filings.filter_raw_documents(docs).collect()]
+    assert kept == ['{"EntityCode": "A", "Assets": null}', '{"Cash": "n/a"}']
