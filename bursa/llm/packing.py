@@ -38,7 +38,7 @@ BUCKET_ROWS = 50_000
 
 
 #: Words kept with their ids per Python process, and the longest of them.
-KNOWN_WORDS, KNOWN_CHARS = 500_000, 64
+KNOWN_WORDS, KNOWN_CHARS = 1_000_000, 64
 #: White space that joins its neighbours in one token: such a text is encoded whole.
 JOINED_SPACE = re.compile(r"\s\s|[^\S \n]")
 
@@ -48,8 +48,11 @@ class _Words(dict):
 
     def __init__(self, encode: Callable[[str], bytes], lead: str):
         self._encode, self._lead = encode, lead
+        self._marks = {mark: encode(mark) for mark in ".,"}
 
     def __missing__(self, word: str) -> bytes:
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():  # a token of its own after a letter
+            return self[word[:-1]] + self._marks[word[-1]]
         ids = self._encode(self._lead + word)
         if len(word) <= KNOWN_CHARS:
             self[word] = ids
