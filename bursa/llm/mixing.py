@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bursa.llm.tables import row_hash, written
 
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 HASH_RANGE = 1 << 40
 
 

@@ -34,7 +34,7 @@ from bursa.llm.tables import row_hash, written
 
 WINDOW = 2048
 STEP = 8
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 
 
 #: Words kept with their ids per Python process, and the longest of them.

@@ -45,8 +45,9 @@ def features(text: str | None) -> np.ndarray:
     for length in PREFIXES:
         parts += {w[:length] + "*" for w in words if len(w) >= length}
     if not parts:
-        return np.zeros(0, np.uint64)
-    return np.unique(pd.util.hash_array(np.array(parts, dtype=object), categorize=False))
+        return np.zeros(0, np.uint32)
+    hashes = pd.util.hash_array(np.array(parts, dtype=object), categorize=False)
+    return np.unique((hashes >> np.uint64(32)).astype(np.uint32))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -76,7 +77,7 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 400) -> Severit
     """Fits the model to the features and grades (0, 1, ...) of some texts by
     accelerated proximal gradient steps."""
     top = int(grades.max(initial=0))
-    known, at, texts = np.unique(np.concatenate([*rows, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
+    known, at, texts = np.unique(np.concatenate([*rows, np.zeros(0, np.uint32)]), return_inverse=True, return_counts=True)
     text = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     above = grades[:, None] > np.arange(top)
     held = np.clip(above.mean(0) if len(rows) else np.zeros(0), 1e-3, 1 - 1e-3)
@@ -126,7 +127,7 @@ def fit_severity(
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), part.column(1)], names=["features", "grade"])
 
     rows = texts.select("text", "grade").mapInArrow(hashed, "features binary, grade int").toArrow()
-    found = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in rows.column(0)]
+    found = [np.frombuffer(x.as_py(), dtype=np.uint32) for x in rows.column(0)]
     return fit(found, rows.column(1).to_numpy().astype(int))
 
 
