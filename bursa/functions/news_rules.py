@@ -72,7 +72,7 @@ IMPROVEMENT_AREAS = "operasional|kinerja|strategi"
 
 WORD = r"[A-Z][a-z]+"
 PERSON = rf"({WORD}(?:{WS}{WORD}){{1,3}})"
-PLACE = rf"({WORD}(?:{WS}{WORD})*)"
+PLACE = rf"({WORD}(?:{WS}{WORD})*+)"
 STOP = r"[^\n.,]*+[.,]"
 AMOUNT = rf"(?:Rp[\d.,]+{WS}*[a-zA-Z]*|[0-9,.]+{WS}*[a-zA-Z]*)"
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # plus the four information separators U+001C..U+001F.
 WS_CLASS = r"\s\x{1c}-\x{1f}"
 
-# A decimal number: optional sign, digits with an optional point and fraction
+# A decimal number: optional sign, digits with an optional point and further digits
 # (or a point and digits), optional exponent.
-DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 _PADDED_DECIMAL = rf"(?U)^[{WS_CLASS}]*({DECIMAL_PATTERN})[{WS_CLASS}]*\z"
 

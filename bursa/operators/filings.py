@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bursa.functions.numbers import is_decimal, parse_amount
 from bursa.functions.ratios import EPS, indicator_columns
@@ -119,3 +120,11 @@ def filter_raw_documents(docs: DataFrame, json_col: str = "value", measures: Seq
     """Keep raw JSON filing documents (one per row of ``json_col``, as
     ``spark.read.text`` gives them) that name at least one measure."""
     return docs.where(any_measure_key(F.col(json_col), measures))
+
+
+def enrich_documents(docs: DataFrame, json_col: str, eps: float = EPS) -> DataFrame:
+    """The 35 enriched columns of every raw JSON filing that names a measure.
+    Numbers may be JSON numbers or text; null and absent measures are 0."""
+    fields = T.StructType([T.StructField(c, T.StringType()) for c in (*IDENTIFIERS, *MEASURES)])
+    raw = filter_raw_documents(docs, json_col).select(F.from_json(json_col, fields).alias("filing")).select("filing.*")
+    return clean_measures(raw).withColumns(indicator_columns(eps)).select(*ENRICHED_COLUMNS)

@@ -3,10 +3,9 @@
 A rollup is the plain mean of Open, Close, High, Low and Volume over the bars
 of one ticker and one exchange-calendar period.  Means skip NULL, propagate
 NaN and are NULL when a group has no value.  The three intervals are built
-in one pass: every bar is expanded into its day, month and year keys inside
-the map stage and the (sum, count) states are combined map-side before the
-single shuffle, so a hot ticker's many bars leave each task as one row per
-period.
+in one pass: bars are combined to (sum, count) states per day, map-side first,
+so a hot ticker's many bars leave each task as one row per day, and the days
+are added up to months and years.
 """
 
 from __future__ import annotations
@@ -94,15 +93,15 @@ def _state_aggregate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def rollup_states(bars: DataFrame, intervals: Sequence[str] = INTERVALS, tz: str = MARKET_TZ) -> DataFrame:
-    """Mergeable rollup state of every interval in one pass: each bar is
-    expanded into its (interval, period) keys inside the map stage, combined
-    map-side and shuffled once.  Columns: ticker, interval, period, bars and
-    per price column ``sum_*`` and ``n_*``."""
+    """Mergeable rollup state of every interval: bars are combined to days
+    first, and each day is then added to its periods.  Columns: ticker,
+    interval, period, bars and per price column ``sum_*`` and ``n_*``."""
     keys = F.array(
         *[F.struct(F.lit(i).alias("interval"), period_start(F.col("day"), i).alias("period")) for i in intervals]
     )
-    expanded = dated_bars(bars, tz).select("ticker", F.inline(keys), *AVG_SOURCES.values())
-    return _state_aggregate(expanded, ["ticker", "interval", "period"])
+    days = day_partials(bars, tz)
+    states = [c for c in days.columns if c not in ("ticker", "day")]
+    return merge_partials(days.select("ticker", F.inline(keys), *states), ["ticker", "interval", "period"])
 
 
 def rollups_from_states(states: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def _split_points(values: DataFrame, value: str, buckets: int) -> list[float]:
     probs = [i / buckets for i in range(1, buckets)]
     row = values.agg(F.percentile_approx(value, probs, 10 * buckets).alias("s")).first()
     pts = sorted({float(x) for x in (row["s"] or []) if x is not None and math.isfinite(x)})
-    return [-math.inf, *pts, math.inf]
+    return [-math.inf, *(pts or [0.0]), math.inf]
 
 
 def exact_quantiles(

@@ -22,10 +22,10 @@ def enriched_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filings.enrich(_filings(spark, tables_dir))
 
 
-def run_filings_enrich_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean, enrich and append the filings to the filings store; returns the
-    rows this run appended."""
-    store = f"{run_dir(spark, 'filings_store')}/enriched"
+def run_filings_enrich_append(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Clean, enrich and append the filings to the filings ``store`` (a new one
+    when None); returns the store.  Another run appends them again."""
+    store = store or f"{run_dir(spark, 'filings_store')}/enriched"
     sinks.append(enriched_filings(spark, tables_dir), store)
     return read(spark, store, filings_store_schema())
 
@@ -42,32 +42,41 @@ def run_filing_measure_rejects(spark: SparkSession, tables_dir: str) -> DataFram
     """Quarantine report of measure texts that are not numbers, written beside
     the enriched filings."""
     out = run_dir(spark, "filing_rejects")
+    sinks.append(enriched_filings(spark, tables_dir), f"{out}/enriched")
     sinks.overwrite(filings.measure_rejects(_filings(spark, tables_dir)), f"{out}/rejects")
     rejects = T.StructType([T.StructField(c, T.StringType()) for c in ("_id", "EntityCode", "measure", "raw")])
     return read(spark, f"{out}/rejects", rejects)
 
 
-def upsert_latest_filings(spark: SparkSession, batch: DataFrame, table: str, staging: str) -> None:
+def run_filing_documents_enrich(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Enrich the raw JSON filings, null measures included, and append them to
+    the filings ``store`` (a new one when None); returns the store."""
+    store = store or f"{run_dir(spark, 'filings_store')}/enriched"
+    sinks.append(filings.enrich_documents(read_table(spark, tables_dir, "filing_documents"), "document"), store)
+    return read(spark, store, filings_store_schema())
+
+
+def upsert_latest_filings(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Upsert raw filings into the current-filings table, partitioned by the
     reporting period: only the periods the batch touches are read, merged
-    (latest loaded wins) and rewritten via ``staging``."""
+    (latest loaded wins) and rewritten."""
     part = "period"
     incoming = filings.latest_filings(batch).withColumn(part, F.col("CurrentPeriodEndDate"))
     merged_input = incoming
     table_schema = T.StructType(list(schemas.FILINGS.fields) + [T.StructField(part, T.StringType())])
+    sinks.finish_replacement(spark, table, table_schema, [part])
     if path_exists(spark, table):
         touched = incoming.select(part).distinct()
         current = read(spark, table, table_schema).join(touched, part, "left_semi")
         merged_input = current.unionByName(incoming)
     merged = filings.latest_filings(merged_input.drop(part)).withColumn(part, F.col("CurrentPeriodEndDate"))
-    sinks.write_partitioned(merged, staging, [part])
-    sinks.replace_partitions(read(spark, staging, table_schema), table, [part])
+    sinks.replace_safely(merged, table, table_schema, [part])
 
 
 def run_filings_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep one current raw filing per issuer and reporting period."""
     out = run_dir(spark, "filings_latest")
-    upsert_latest_filings(spark, _filings(spark, tables_dir), f"{out}/current", f"{out}/staging")
+    upsert_latest_filings(spark, _filings(spark, tables_dir), f"{out}/current")
     return spark.read.schema(schemas.FILINGS).parquet(f"{out}/current").select(*schemas.FILINGS.fieldNames())
 
 

@@ -26,10 +26,10 @@ def _articles(spark: SparkSession, tables_dir: str, feed: str = "stock_news") ->
     return read_table(spark, tables_dir, feed)
 
 
-def summarize_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    """Summarize one feed and overwrite the feed's summary table; returns the
-    table as written."""
-    target = f"{run_dir(spark, feed + '_summary')}/summary"
+def summarize_feed(spark: SparkSession, tables_dir: str, feed: str, target: str | None = None) -> DataFrame:
+    """Summarize one feed and overwrite the feed's summary table ``target`` (a
+    new one when None); returns the table as written."""
+    target = target or f"{run_dir(spark, feed + '_summary')}/summary"
     sinks.overwrite(news.summarize_news(_articles(spark, tables_dir, feed)), target)
     return read(spark, target, summarized_schema())
 

@@ -83,7 +83,7 @@ def refresh_store(
     nothing, so their old series survive.  Returns the rollup states it
     used, for reports.  A rerun writes the same partitions again."""
     window = prices.select_price_history(bars, tickers, as_of)
-    states = prices.rollup_states(window).persist()
+    states = prices.rollup_states(window)
     fresh = prices.rollups_from_states(states).withColumn("saved_at", F.lit(saved_at).cast("timestamp"))
     sinks.replace_partitions(fresh.select(*[f.name for f in schemas.SERIES_ROWS.fields]), store_dir, STORE_KEYS)
     return states
@@ -97,8 +97,7 @@ def run_price_rollup_refresh(
     store; other keys keep their latest stored series.  Returns the store."""
     store_dir = f"{run_dir(spark, 'price_rollup_refresh')}/series_store"
     seed_store(spark, tables_dir, store_dir)
-    states = refresh_store(spark, _bars(spark, tables_dir), store_dir, None, as_of, saved_at)
-    states.unpersist()
+    refresh_store(spark, _bars(spark, tables_dir), store_dir, None, as_of, saved_at)
     return read_store(spark, store_dir)
 
 
@@ -119,6 +118,15 @@ def run_refresh_request_report(
     return report.select("request_id", "ticker", "bars", "daily_rows", "monthly_rows", "yearly_rows", "status")
 
 
+def run_series_documents(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, saved_at: dt.datetime = SAVED_AT
+) -> DataFrame:
+    """The series of the five years up to ``as_of`` in the layout the store
+    keeps documents in."""
+    window = prices.select_price_history(_bars(spark, tables_dir), None, as_of)
+    return series.series_documents(prices.pack_series(prices.all_rollups(window), saved_at))
+
+
 def run_series_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every single-series lookup request from the store."""
     return series.lookup(read_table(spark, tables_dir, "api_requests"), _store(spark, tables_dir))
@@ -178,7 +186,7 @@ def run_price_bars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landed bars into the bar table keyed by (ticker, Date); the
     later landing of a bar wins.  Returns the table."""
     out = run_dir(spark, "price_bars_upsert")
-    upsert_bars(spark, _bars(spark, tables_dir), f"{out}/bars", f"{out}/staging")
+    upsert_bars(spark, _bars(spark, tables_dir), f"{out}/bars")
     return read_bar_table(spark, f"{out}/bars")
 
 
@@ -189,22 +197,21 @@ def read_bar_table(spark: SparkSession, table: str) -> DataFrame:
     return read(spark, table, BAR_TABLE).drop("bar_month")
 
 
-def upsert_bars(spark: SparkSession, batch: DataFrame, table: str, staging: str) -> None:
+def upsert_bars(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Upsert a batch of bars into a bar table partitioned by the bar's
     exchange month.  Only the months the batch touches are read, merged and
-    rewritten; the merged months are first written to ``staging`` (a new
-    folder) so that the rewrite never reads what it replaces.  Reruns and any
-    split into batches give the same table."""
+    rewritten.  Reruns and any split into batches give the same table, and a
+    run that stopped half-way is finished by the next one."""
     month = F.trunc(local_day("Date"), "month")
     incoming = prices.latest_landing(batch).withColumn("bar_month", month)
     merged_input = incoming
+    sinks.finish_replacement(spark, table, BAR_TABLE, ["bar_month"])
     if path_exists(spark, table):
         touched = incoming.select("bar_month").distinct()
         current = read(spark, table, BAR_TABLE).join(touched, "bar_month", "left_semi")
         merged_input = current.unionByName(incoming)
     merged = prices.latest_landing(merged_input.drop("bar_month")).withColumn("bar_month", month)
-    sinks.write_partitioned(merged, staging, ["bar_month"])
-    sinks.replace_partitions(read(spark, staging, BAR_TABLE), table, ["bar_month"])
+    sinks.replace_safely(merged, table, BAR_TABLE, ["bar_month"])
 
 
 def run_distinct_tickers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,37 +225,40 @@ def _month_state_schema() -> T.StructType:
     fields = [T.StructField("ticker", T.StringType()), T.StructField("bars", T.LongType())]
     for src in schemas.AVG_SOURCES.values():
         fields += [T.StructField(f"sum_{src}", T.DoubleType()), T.StructField(f"n_{src}", T.LongType())]
-    fields += [T.StructField("updated", T.BooleanType()), T.StructField("Month", T.DateType())]
+    fields += [T.StructField("Month", T.DateType()), T.StructField("batch", T.LongType())]
     return T.StructType(fields)
 
 
-def merge_late_bars(spark: SparkSession, increment: DataFrame, table: str, staging: str) -> None:
+def merge_late_bars(spark: SparkSession, increment: DataFrame, table: str, batch: int) -> None:
     """Fold late-landing bars into a monthly rollup table kept as mergeable
-    state (sums and counts) partitioned by Month.  Only the months the
-    increment touches are read, combined and rewritten (through ``staging``);
-    a ticker-month that received bars is flagged ``updated``."""
+    state (sums and counts).  Only the ticker-months that the increment touches
+    are written, under the number of its ``batch`` (1, 2, ...), and built from
+    the versions before it, so running a batch again changes nothing."""
     fresh = prices.period_partials(increment, "monthly").withColumnRenamed("period", "Month")
-    fresh = fresh.withColumn("updated", F.lit(True))
-    touched = fresh.select("Month").distinct()
-    current = read(spark, table, _month_state_schema()).join(touched, "Month", "left_semi")
-    combined = prices.merge_partials(
-        current.withColumn("updated", F.lit(False)).unionByName(fresh), ["ticker", "Month"], ["updated"]
-    )
-    sinks.write_partitioned(combined, staging, ["Month"])
-    sinks.replace_partitions(read(spark, staging, _month_state_schema()), table, ["Month"])
+    touched = fresh.select("ticker", "Month")
+    earlier = current_months(read(spark, table, _month_state_schema()).where(F.col("batch") < batch))
+    current = earlier.drop("batch").join(touched, ["ticker", "Month"], "left_semi")
+    combined = prices.merge_partials(current.unionByName(fresh), ["ticker", "Month"])
+    sinks.replace_partitions(combined.withColumn("batch", F.lit(batch).cast("long")), table, ["batch"])
+
+
+def current_months(states: DataFrame) -> DataFrame:
+    """The newest version of each ticker-month."""
+    values = [c for c in states.columns if c not in ("ticker", "Month")]
+    newest = states.groupBy("ticker", "Month").agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return newest.select("ticker", "Month", "newest.*")
 
 
 def run_late_bar_rollup_merge(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = LATE_CUTOFF) -> DataFrame:
     """Monthly rollups built from the bars landed before ``cutoff``, then
-    brought up to date with the bars landed since; only the touched months
-    are rewritten.  Returns the means over all bars with the ``updated``
-    flag of each ticker-month."""
-    out = run_dir(spark, "late_bar_merge")
-    table = f"{out}/monthly_state"
+    brought up to date with the bars landed since; only the touched
+    ticker-months are written again.  Returns the means over all bars and
+    whether the ticker-month was ``updated``."""
+    table = f"{run_dir(spark, 'late_bar_merge')}/monthly_state"
     bars = _bars(spark, tables_dir)
-    baseline = prices.period_partials(bars.where(F.col("ingested_at") < F.lit(cutoff)), "monthly")
-    baseline = baseline.withColumnRenamed("period", "Month").withColumn("updated", F.lit(False))
-    sinks.write_partitioned(baseline, table, ["Month"])
-    merge_late_bars(spark, bars.where(F.col("ingested_at") >= F.lit(cutoff)), table, f"{out}/staging")
-    state = read(spark, table, _month_state_schema())
-    return state.select("ticker", "Month", *prices.means_of_partials(state), "updated")
+    before = prices.period_partials(bars.where(F.col("ingested_at") < F.lit(cutoff)), "monthly")
+    baseline = before.withColumnRenamed("period", "Month").withColumn("batch", F.lit(0).cast("long"))
+    sinks.write_partitioned(baseline, table, ["batch"])
+    merge_late_bars(spark, bars.where(F.col("ingested_at") >= F.lit(cutoff)), table, 1)
+    state = current_months(read(spark, table, _month_state_schema()))
+    return state.select("ticker", "Month", *prices.means_of_partials(state), (F.col("batch") > 0).alias("updated"))

@@ -121,7 +121,7 @@ ORDER BY upper(ticker), "Date", ingested_at DESC, "Open" DESC NULLS LAST, "High"
 """
 
 # A decimal number with optional surrounding white space (ASCII in the tests).
-_NUM_RE = r"^\s*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_NUM_RE = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _clean(m: str) -> str:

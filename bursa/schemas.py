@@ -142,9 +142,18 @@ SUMMARY = T.StructType(
     [T.StructField(f, T.StructType([T.StructField("value", T.StringType())])) for f in SUMMARY_FACETS]
 )
 
+FILING_DOCUMENTS = T.StructType(
+    [
+        T.StructField("_id", T.StringType()),
+        T.StructField("document", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "price_bars": PRICE_BARS,
     "filings": FILINGS,
+    "filing_documents": FILING_DOCUMENTS,
     "stock_news": ARTICLES,
     "market_news": ARTICLES,
     "api_requests": API_REQUESTS,

@@ -7,15 +7,16 @@ from pyspark.sql import types as T
 
 
 def stream_files(
-    spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*", fmt: str = "parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*", fmt: str = "parquet", **options
 ) -> DataFrame:
     """Stream the files of ``folder`` whose names match ``glob``, oldest
-    first, ``files_per_batch`` files per micro-batch."""
+    first.  A micro-batch takes all files that have landed; ``options`` such as
+    ``maxBytesPerTrigger`` can limit it."""
     return (
         spark.readStream.format(fmt)
         .schema(schema)
         .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .options(**options)
         .load(folder)
     )

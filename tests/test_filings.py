@@ -71,7 +71,7 @@ def test_zero_divisor_gives_null(spark):
 
 @pytest.mark.parametrize(
     "text,value",
-    [("123", 123.0), (" 123.0 ", 123.0), ("1.230000E+02", 123.0), ("-5", -5.0), (".5", 0.5), ("+2e3", 2000.0),
+    [("123", 123.0), ("123.", 123.0), (" 123.0 ", 123.0), ("1.230000E+02", 123.0), ("-5", -5.0), (".5", 0.5), ("+2e3", 2000.0),
      ("n/a", 0.0), ("NaN", 0.0), ("", 0.0), ("-", 0.0), ("(1.234.567)", 0.0), ("1,250,000", 0.0), ("1d", 0.0)],
 )
 def test_amount_parsing(spark, text, value):
@@ -220,3 +220,37 @@ def test_raw_documents_keep_explicit_null_measures(spark):
     )
     kept = [r.value for r in filings.filter_raw_documents(docs).collect()]
     assert kept == ['{"EntityCode": "A", "Assets": null}', '{"Cash": "n/a"}']
+
+
+def test_box_stats_of_no_rows(spark):
+    from bursa.operators.profiling import box_stats
+
+    assert box_stats(spark.createDataFrame([], "IsProfitable string, ProfitMargin double")).count() == 0
+
+
+def test_raw_documents_keep_null_measures(spark):
+    # Made-up documents: numbers as numbers or text, null and broken ones.
+    texts = [
+        '{"EntityCode": "A", "Cash": "123.", "Assets": 246.0, "ProfitLossBeforeIncomeTax": 5}',
+        '{"EntityCode": "B", "Cash": null}',
+        '{"EntityCode": "C", "Cash": "n/a",\n "Equity": {"x": 1}}',
+        '{"EntityCode": "D"}',
+        '{"EntityCode": "E", "Cash": 1',
+        "[1]",
+    ]
+    docs = spark.createDataFrame([(t,) for t in texts], "document string")
+    got = {r.EntityCode: (r.Cash, r.Assets, r.Equity, r.IsProfitable) for r in filings.enrich_documents(docs, "document").collect()}
+    assert got == {"A": (123.0, 246.0, 0.0, "Untung"), "B": (0.0, 0.0, 0.0, "Rugi"), "C": (0.0, 0.0, 0.0, "Rugi")}
+
+
+def test_jobs_append_to_and_overwrite_a_standing_store(spark, tiny):
+    import tempfile
+
+    from bursa.plans import filings as filing_jobs
+    from bursa.plans import news as news_jobs
+
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    once = filing_jobs.run_filings_enrich_append(spark, tiny, f"{store}/filings").count()
+    assert filing_jobs.run_filings_enrich_append(spark, tiny, f"{store}/filings").count() == 2 * once > 0
+    counts = [news_jobs.summarize_feed(spark, tiny, "stock_news", f"{store}/news").count() for _ in range(2)]
+    assert counts[0] == counts[1] > 0

@@ -131,3 +131,9 @@ def test_random_token_soup_matches_reference(spark):
         body = "".join(rnd.choice(TOKENS) + rnd.choice(["", " ", " ", "\n"]) for _ in range(n))
         rows.append(("Judul", body, "2024-01-01"))
     _assert_same(_summaries(spark, rows))
+
+
+def test_place_of_many_words(spark):
+    words = " ".join(["Kota"] * 10_000)
+    row = spark.createDataFrame([(f"Rapat di {words}.",)], "b string").select(rules.where(F.col("b"))).first()
+    assert row[0] == words

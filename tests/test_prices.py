@@ -99,14 +99,14 @@ def test_refresh_replaces_only_recomputed_keys(spark, sf001):
     bars = read_table(spark, sf001, "price_bars")
     one = "QBNK.JK"
     before = _rows(price_jobs.read_store(spark, out).where(F.col("ticker") != one))
-    price_jobs.refresh_store(spark, bars, out, [one]).unpersist()
+    price_jobs.refresh_store(spark, bars, out, [one])
     after = price_jobs.read_store(spark, out)
     assert _rows(after.where(F.col("ticker") != one)) == before
     mine = after.where(F.col("ticker") == one)
     assert {r[0] for r in mine.select("saved_at").distinct().collect()} == {price_jobs.SAVED_AT.replace(tzinfo=None)}
     assert {r.interval for r in mine.select("interval").distinct().collect()} == set(schemas.INTERVALS)
     snapshot = _rows(after)
-    price_jobs.refresh_store(spark, bars, out, [one]).unpersist()
+    price_jobs.refresh_store(spark, bars, out, [one])
     assert _rows(price_jobs.read_store(spark, out)) == snapshot
 
 
@@ -115,7 +115,7 @@ def test_refresh_of_ticker_without_bars_keeps_old_series(spark, sf001):
     price_jobs.seed_store(spark, sf001, out)
     before = _rows(price_jobs.read_store(spark, out))
     bars = read_table(spark, sf001, "price_bars")
-    price_jobs.refresh_store(spark, bars, out, ["NONE.JK"]).unpersist()
+    price_jobs.refresh_store(spark, bars, out, ["NONE.JK"])
     assert _rows(price_jobs.read_store(spark, out)) == before
 
 
@@ -137,9 +137,9 @@ def test_upsert_in_batches_equals_one_merge(spark, sf001):
     bars = read_table(spark, sf001, "price_bars")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     cut = F.lit(dt.datetime(2020, 1, 1, tzinfo=UTC))
-    price_jobs.upsert_bars(spark, bars.where(F.col("ingested_at") >= cut), f"{root}/t", f"{root}/s1")
-    price_jobs.upsert_bars(spark, bars.where(F.col("ingested_at") < cut), f"{root}/t", f"{root}/s2")
-    price_jobs.upsert_bars(spark, bars, f"{root}/t", f"{root}/s3")
+    price_jobs.upsert_bars(spark, bars.where(F.col("ingested_at") >= cut), f"{root}/t")
+    price_jobs.upsert_bars(spark, bars.where(F.col("ingested_at") < cut), f"{root}/t")
+    price_jobs.upsert_bars(spark, bars, f"{root}/t")
     batched = price_jobs.read_bar_table(spark, f"{root}/t")
     once = prices.latest_landing(bars)
     assert batched.exceptAll(once).count() == 0 and once.exceptAll(batched).count() == 0
@@ -167,3 +167,48 @@ def test_documents_unpack_to_the_rollups(spark, sf001):
     assert docs.schema["data"].dataType.elementType == schemas.STORED_ROW
     back = series.unpack_series(docs).drop("saved_at")
     assert back.exceptAll(long).count() == 0 and long.exceptAll(back).count() == 0
+
+
+def test_upsert_finishes_what_a_stopped_run_left(spark, sf001):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    bars = read_table(spark, sf001, "price_bars")
+    price_jobs.upsert_bars(spark, bars, table)
+    whole = price_jobs.read_bar_table(spark, table)
+    month = spark.read.parquet(table).select("bar_month").first()[0]
+    # A run that stopped after removing a month, with its replacement ready.
+    kept = prices.latest_landing(bars).withColumn("bar_month", F.trunc(F.to_date(F.from_utc_timestamp("Date", "Asia/Jakarta")), "month"))
+    other = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    kept.where(F.col("bar_month") != F.lit(month)).write.partitionBy("bar_month").parquet(other)
+    kept.where(F.col("bar_month") == F.lit(month)).write.partitionBy("bar_month").parquet(f"{other}.pending")
+    price_jobs.upsert_bars(spark, bars.limit(0), other)
+    again = price_jobs.read_bar_table(spark, other)
+    assert again.exceptAll(whole).count() == 0 and whole.exceptAll(again).count() == 0
+    assert spark.read.schema(price_jobs.BAR_TABLE).parquet(f"{other}.pending").count() == 0
+
+
+def test_late_merge_is_repeatable_and_narrow(spark, sf001):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    bars = read_table(spark, sf001, "price_bars")
+    late = F.col("ingested_at") >= F.lit(price_jobs.LATE_CUTOFF)
+    first = prices.period_partials(bars.where(~late), "monthly").withColumnRenamed("period", "Month")
+    first.withColumn("batch", F.lit(0).cast("long")).write.partitionBy("batch").parquet(table)
+    for _ in range(2):
+        price_jobs.merge_late_bars(spark, bars.where(late), table, 1)
+    state = spark.read.parquet(table)
+    assert state.where("batch = 1").count() == prices.period_partials(bars.where(late), "monthly").count()
+    assert price_jobs.current_months(state).agg(F.sum("bars")).first()[0] == bars.where("Date is not null").count()
+
+
+def test_large_partitions_are_split_on_write(spark):
+    from bursa.sources import sinks
+
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    rows = spark.range(400_000).selectExpr("if(id % 100 = 0, 'small', 'large') as month", "uuid() as text")
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        sinks.write_partitioned(rows, target, ["month"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    files = spark.read.parquet(target).select("month", F.input_file_name().alias("file")).distinct()
+    assert files.where("month = 'large'").count() > 1

@@ -3,6 +3,7 @@ same checkpoint neither drops nor repeats input."""
 
 from __future__ import annotations
 
+import glob
 import shutil
 import tempfile
 
@@ -53,9 +54,13 @@ def test_news_stream_covers_both_feeds_once(spark, sf001):
 
 
 def test_bars_stream_rollup_after_restart(spark, sf001):
-    land = _landing(sf001, ["price_bars"])
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for _ in range(2):
+    land, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for part in range(2):  # days get more bars from files that land before the restart
+        some = read_table(spark, sf001, "price_bars").where(F.pmod(F.hash("ticker", "Date", "Close"), F.lit(2)) == part)
+        parts = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        some.repartition(3).write.mode("overwrite").parquet(parts)
+        for i, file in enumerate(sorted(glob.glob(f"{parts}/part-*"))):
+            shutil.copy(file, f"{land}/price_bars_{part}_{i}.parquet")
         for q in bars_stream.start_bars_stream(spark, land, out, "price_bars*"):
             q.awaitTermination()
     got = bars_stream.current_daily(spark, out)
