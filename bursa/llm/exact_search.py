@@ -96,6 +96,7 @@ def search_exactly(
     index = written(index.withColumn("weight", F.lit(0).cast("long")), "annuli")
     annuli = index.groupBy("shard", "pivot").agg(F.min("away").alias("near"), F.max("away").alias("far")).orderBy("pivot", "near").collect()
     bounds = np.array([tuple(a) for a in annuli], dtype=float).reshape(-1, 4)
+    partitions = int(bounds[:, 0].max(initial=0)) + 1  # Spark may have made more or fewer
 
     def routed(batches: Iterator[pa.RecordBatch], later: bool) -> Iterator[pa.RecordBatch]:
         """Each query once for every partition that it must search."""
