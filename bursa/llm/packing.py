@@ -163,7 +163,11 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray, tolerance: float =
         active[best] = True
         while active.any():
             s = np.zeros_like(x)
-            s[active] = np.linalg.lstsq(a[:, active], b, rcond=None)[0]
+            part = a[:, active]
+            try:
+                s[active] = np.linalg.solve(part.T @ part, part.T @ b)
+            except np.linalg.LinAlgError:  # columns that depend on one another
+                s[active] = np.linalg.lstsq(part, b, rcond=None)[0]
             low = active & (s <= tolerance)
             if not low.any():
                 x = s
