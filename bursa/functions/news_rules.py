@@ -9,22 +9,19 @@ flags: ``d`` (only '\\n' ends a line), ``U`` (Unicode classes) and ``i``
 where a rule ignores case; ``\\s`` is widened by the four information
 separators that Python counts as space.
 
-Three rules chain several lazy gaps and would backtrack for a long time on a
-long line that nearly matches.  They are written in an equivalent form:
-
-* a gap that ends at a fixed cue is atomic, ``(?>.*?cue)``: when the rest of
-  the rule fails after the first cue it fails after every later one, because
-  the rest only looks for something further along the same line;
-* a final ``.*?(?:optional word)?.*?\\.`` ends at the first full stop, which
-  is exactly ``[^\\n.]*+\\.``;
-* for the two rules with an *amount* (an optional ``Rp``, digits, dots or
-  commas, white space, letters), a lookahead decides at each candidate
-  position whether the amount can be followed by the rest of the rule, so
-  the engine backtracks through the amount at one position only;
-* and those two rules start only at the first cue of a line: if a later cue
-  on the same line could start a match, the first could too, with the same
-  or an earlier cue position.  ``(?m)^(?>.*?(?=cue))`` expresses that, and
-  the match itself is captured in group 1.
+Tried at every cue, rules with lazy gaps take quadratic time on a long line that
+nearly matches.  They are written in equivalent forms that take linear time:
+
+* What follows a cue only looks for something further along the line.  So if it
+  fails after the first cue of a line, it fails after every later one, and only
+  the first is tried.  The exception is white space inside a rule that runs
+  over the end of the line; only the last cue of a line can have it, and that
+  one is tried as well.
+* For the same reason a gap that ends at a fixed word is atomic,
+  ``(?>.*?word)``, and of the amounts in a line only the first and one that runs
+  over the end of the line are tried.
+* A final ``.*?(?:optional word)?.*?\\.`` ends at the first full stop, which
+  is exactly ``[^\\n.]*+\\.``.
 """
 
 from __future__ import annotations
@@ -45,101 +42,62 @@ NO_METHOD = "Strategi tidak dijelaskan secara detail"
 SPEAKER_JOIN = ", Narasumber: "
 PERIOD_JOIN = ", Periode: "
 
-# Cue words of the rules, in rule order.
-TITLE_STOPS = r"(?:" + WS + r"+CATAT|," + WS + r"|PADA|RAIH|MENCATAT|Tbk|MERAIH|$)"
-SPEECH_VERBS = "menurut|kata|ujar|ungkap|jelas|tutur|sebut|papar|nyata|terang"
-JOB_TITLES = "Direktur|Presiden|CEO|CFO|Manajer|Ketua"
-RESULT_VERBS = "mencatat|membukukan|meraih|mengalami"
-SALES_WORDS = "pendapatan|penjualan"
-PERIOD_WORDS = "periode|kuartal|semester|tahun"
-PERFORMANCE_WORDS = "kinerja|performa"
-PERFORMANCE_STATES = "positif|negatif|baik|buruk|meningkat|menurun"
-PERIOD_LEADS = "pada|untuk|sepanjang|di"
-MONTHS = "Januari|Februari|Maret|April|Mei|Juni|Juli|Agustus|September|Oktober|November|Desember"
-VENUE_VERBS = "berlokasi|bertempat|bermarkas"
-VENUE_NOUNS = "kantor|gedung|pusat"
-CAUSE_WORDS = "karena|disebabkan|didorong|berkat|akibat|lantaran"
-REASON_NOUNS = "faktor|alasan"
-REASON_LINKS = "adalah|ialah|yakni"
-CHANGE_SUBJECTS = "hal ini|peningkatan ini|penurunan ini"
-CHANGE_CAUSES = "karena|disebabkan|dipengaruhi"
-METHOD_LEADS = "melalui|dengan|berkat|lewat"
-METHOD_NOUNS = "strategi|pendekatan|metode|cara|upaya"
-ACTION_NOUNS = "upaya|langkah|tindakan|inisiatif"
-ACTION_VERBS = "yang dilakukan|yang diterapkan"
-IMPROVEMENT_NOUNS = "efisiensi|optimalisasi|peningkatan|penguatan"
-IMPROVEMENT_AREAS = "operasional|kinerja|strategi"
-
-WORD = r"[A-Z][a-z]+"
-PERSON = rf"({WORD}(?:{WS}{WORD}){{1,3}})"
-PLACE = rf"({WORD}(?:{WS}{WORD})*+)"
+PERSON = rf"([A-Z][a-z]+(?:{WS}[A-Z][a-z]+){{1,3}})"
+PLACE = rf"([A-Z][a-z]+(?:{WS}[A-Z][a-z]+)*+)"
+PERIODS = "(?:periode|kuartal|semester|tahun)"
 STOP = r"[^\n.,]*+[.,]"
-AMOUNT = rf"(?:Rp[\d.,]+{WS}*[a-zA-Z]*|[0-9,.]+{WS}*[a-zA-Z]*)"
 
 
-def _amount_then(rest: str) -> str:
-    """Lookahead: an amount starts here and ``rest`` can follow one of its
-    lengths.  ``rest`` succeeds from a position iff it succeeds from every
-    earlier position of the same line, so it is enough to try the shortest
-    amount on the amount's own line and, when the amount's white space runs
-    over a newline, the shortest amount that reaches the next line."""
-    alts = []
-    for head, run in ((r"Rp[\d.,]", r"Rp[\d.,]++"), (r"[0-9,.]", r"[0-9,.]++")):
-        alts.append(head + rest)
-        alts.append(run + rf"(?>{WS}*\n)" + rest)
-    return "(?=" + "|".join(alts) + ")"
+def _first_cue(cue: str, rest: str) -> str:
+    """Group 1: ``cue`` and ``rest``, tried at the first cue of each line."""
+    return rf"(?m)^(?>.*?(?={cue}))({cue}{rest})"
 
 
-# Rest of the profit rule after its amount: the first full stop on the line.
-_PROFIT_REST = r"[^\n]*\."
+def _first_lead(lead: str, noun: str, rest: str) -> str:
+    """Group 1: ``lead``, white space, ``noun`` and ``rest``, tried at the first
+    such cue of each line and where the white space runs over its end."""
+    cue = rf"{lead}{WS}++{noun}"
+    return rf"(?m)(?:^(?>.*?(?={cue}))|(?={lead}(?>{WS}*\n)))({cue}{rest})"
 
 
-def _profit_lookahead() -> str:
-    """Lookahead: an amount starts here and a full stop can follow it - either
-    later on the amount's line, or after the longest amount (whose white space
-    may run onto the next line)."""
-    alts = [
-        r"Rp[\d.,]" + _PROFIT_REST,
-        r"Rp[\d.,]++" + WS + r"*+[a-zA-Z]*+[^\n.]*+\.",
-        r"[0-9,.]" + _PROFIT_REST,
-        r"[0-9,.]++" + WS + r"*+[a-zA-Z]*+[^\n.]*+\.",
-    ]
-    return "(?=" + "|".join(alts) + ")"
+def _amount_before(rest: str) -> str:
+    """A gap and the first amount that ``rest`` can follow.  An amount is an
+    optional ``Rp``, digits, dots or commas, white space and letters."""
+    start = r"(?:Rp[\d.,]|[0-9,.])"
+    last = rf"(?:Rp[\d.,]++|(?<![0-9,.])[0-9,.]++)(?>{WS}*\n)"
+    gap = rf"(?>(?>.*?(?={start}))(?={start}{rest})|.*?(?={last}{rest}))"
+    return gap + rf"(?:Rp[\d.,]+{WS}*[a-zA-Z]*|[0-9,.]+{WS}*[a-zA-Z]*)"
 
 
-_SALES_REST = rf"(?>[^\n]*?(?:{PERIOD_WORDS}))[^\n]*?\."
-
-# --- the rules --------------------------------------------------------------
-
-COMPANY_FROM_TITLE = CI + rf"^([A-Z]{{2,5}}):{WS}*(.*?){TITLE_STOPS}"
+COMPANY_FROM_TITLE = CI + rf"^([A-Z]{{2,5}}):{WS}*(.*?)(?:{WS}+CATAT|,{WS}|PADA|RAIH|MENCATAT|Tbk|MERAIH|$)"
 COMPANY_FROM_BODY = CS + rf"PT{WS}+[A-Za-z\s\x{{1c}}-\x{{1f}}]+?(?:Tbk\.?|,|\(|\.)"
 SPEAKER_RULES = (
-    CS + rf"(?:{SPEECH_VERBS}){WS}+{PERSON}",
-    CS + rf"{PERSON}(?:,| selaku| sebagai)?{WS}+(?:{JOB_TITLES})",
+    CS + rf"(?:menurut|kata|ujar|ungkap|jelas|tutur|sebut|papar|nyata|terang){WS}+{PERSON}",
+    CS + rf"{PERSON}(?:,| selaku| sebagai)?{WS}+(?:Direktur|Presiden|CEO|CFO|Manajer|Ketua)",
 )
 WHAT_RULES = (
-    CI + rf"(?m)^(?>.*?(?=(?:{RESULT_VERBS})))((?:{RESULT_VERBS})(?>.*?laba)(?>.*?{_profit_lookahead()}){AMOUNT}[^\n.]*+\.)",
-    CI + rf"(?m)^(?>.*?(?=(?:{SALES_WORDS})))((?:{SALES_WORDS})(?>.*?{_amount_then(_SALES_REST)}){AMOUNT}(?>.*?(?:{PERIOD_WORDS}))[^\n.]*+\.)",
-    CI + rf"((?:{PERFORMANCE_WORDS})(?>.*?(?:{PERFORMANCE_STATES}))[^\n.]*+\.)",
+    CI + _first_cue("(?:mencatat|membukukan|meraih|mengalami)", "(?>.*?laba)" + _amount_before(r".*?\.") + r"[^\n.]*+\."),
+    CI + _first_cue("(?:pendapatan|penjualan)", _amount_before(rf"(?>.*?{PERIODS}).*?\.") + rf"(?>.*?{PERIODS})[^\n.]*+\."),
+    CI + _first_cue("(?:kinerja|performa)", r"(?>.*?(?:positif|negatif|baik|buruk|meningkat|menurun))[^\n.]*+\."),
 )
 WHEN_RULES = (
-    CI + rf"(?:{PERIOD_LEADS}){WS}+(?:{PERIOD_WORDS}).*?(?:20\d{{2}}|Q[1-4])",
-    CI + rf"(?:{MONTHS}).*?20\d{{2}}",
+    CI + _first_lead("(?:pada|untuk|sepanjang|di)", PERIODS, r".*?(?:20\d{2}|Q[1-4])"),
+    CI + _first_cue("(?:Januari|Februari|Maret|April|Mei|Juni|Juli|Agustus|September|Oktober|November|Desember)", r".*?20\d{2}"),
 )
 WHERE_RULES = (
     CS + rf"(?<![\p{{L}}\p{{N}}_])di{WS}+{PLACE}",
-    CS + rf"(?:{VENUE_VERBS}){WS}+di{WS}+{PLACE}",
-    CS + rf"(?:{VENUE_NOUNS}){WS}+(?:di|pada){WS}+{PLACE}",
+    CS + rf"(?:berlokasi|bertempat|bermarkas){WS}+di{WS}+{PLACE}",
+    CS + rf"(?:kantor|gedung|pusat){WS}+(?:di|pada){WS}+{PLACE}",
 )
 WHY_RULES = (
-    CI + rf"(?:{CAUSE_WORDS}){WS}+.*?(?:\.|,)",
-    CI + rf"(?:{REASON_NOUNS})(?>.*?(?:{REASON_LINKS})){STOP}",
-    CI + rf"(?:{CHANGE_SUBJECTS})(?>.*?(?:{CHANGE_CAUSES})){STOP}",
+    CI + _first_lead("(?:karena|disebabkan|didorong|berkat|akibat|lantaran)", "", STOP),
+    CI + _first_cue("(?:faktor|alasan)", "(?>.*?(?:adalah|ialah|yakni))" + STOP),
+    CI + _first_cue("(?:hal ini|peningkatan ini|penurunan ini)", "(?>.*?(?:karena|disebabkan|dipengaruhi))" + STOP),
 )
 HOW_RULES = (
-    CI + rf"(?:{METHOD_LEADS}){WS}+(?:{METHOD_NOUNS}).*?(?:\.|,)",
-    CI + rf"(?:{ACTION_NOUNS})(?>.*?(?:{ACTION_VERBS})){STOP}",
-    CI + rf"(?:{IMPROVEMENT_NOUNS})(?>.*?(?:{IMPROVEMENT_AREAS})){STOP}",
+    CI + _first_lead("(?:melalui|dengan|berkat|lewat)", "(?:strategi|pendekatan|metode|cara|upaya)", STOP),
+    CI + _first_cue("(?:upaya|langkah|tindakan|inisiatif)", "(?>.*?(?:yang dilakukan|yang diterapkan))" + STOP),
+    CI + _first_cue("(?:efisiensi|optimalisasi|peningkatan|penguatan)", "(?>.*?(?:operasional|kinerja|strategi))" + STOP),
 )
 
 
@@ -189,7 +147,7 @@ def what(title: Column, body: Column) -> Column:
 
 def when(date: Column, body: Column) -> Column:
     b = _text(body)
-    period = F.coalesce(*[strip_ws(_whole(b, p)) for p in WHEN_RULES])
+    period = F.coalesce(*[strip_ws(_group(b, p)) for p in WHEN_RULES])
     d = _text(date)
     return F.when(period.isNull(), d).otherwise(F.concat(d, F.lit(PERIOD_JOIN), period))
 
@@ -201,12 +159,12 @@ def where(body: Column) -> Column:
 
 def why(body: Column) -> Column:
     b = _text(body)
-    return F.coalesce(*[strip_ws(_whole(b, p)) for p in WHY_RULES], F.lit(NO_REASON))
+    return F.coalesce(*[strip_ws(_group(b, p)) for p in WHY_RULES], F.lit(NO_REASON))
 
 
 def how(body: Column) -> Column:
     b = _text(body)
-    return F.coalesce(*[strip_ws(_whole(b, p)) for p in HOW_RULES], F.lit(NO_METHOD))
+    return F.coalesce(*[strip_ws(_group(b, p)) for p in HOW_RULES], F.lit(NO_METHOD))
 
 
 def _facet(value: Column) -> Column:

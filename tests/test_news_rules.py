@@ -106,12 +106,22 @@ def test_hand_worked_cases(spark):
     _assert_same(results)
 
 
-def test_long_line_without_stop_finishes(spark):
-    body = "meraih laba 1 " * 1000
+# Made-up lines of about 50,000 characters that nearly match a rule at every word.
+NEARLY = [
+    "meraih laba 1 ", "penjualan 1 ", "kinerja ", "kinerja baik ", "pada tahun ", "Maret ", "karena ", "faktor ", "faktor adalah ", "hal ini ",
+    "melalui strategi ", "langkah ", "efisiensi ", "1",
+]
+
+
+@pytest.mark.parametrize("words", NEARLY)
+def test_long_line_takes_little_time(spark, words):
+    body = "penjualan laba " + words * (50_000 // len(words))
+    df = spark.createDataFrame([("Judul", body, "2024-01-01")], "judul string, konten string, tanggal_artikel string")
+    facets = [rules.what(F.col("judul"), F.col("konten")), rules.when(F.col("tanggal_artikel"), F.col("konten")), rules.why(F.col("konten")), rules.how(F.col("konten"))]
     start = time.time()
-    (_, _, _, got), = _summaries(spark, [("Judul panjang", body, "2024-01-01")])
-    assert time.time() - start < 30
-    assert got["Apa"] == "Judul panjang"
+    row = df.select(*facets).first()
+    assert time.time() - start < 4
+    assert tuple(row) == ("Judul", "2024-01-01", rules.NO_REASON, rules.NO_METHOD)
 
 
 TOKENS = [
