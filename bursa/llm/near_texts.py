@@ -170,7 +170,10 @@ def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     found = written(usable.mapInArrow(_sketched, "id long, digest binary, whole array<long>, least array<int>"), "sketches")
     firsts = written(found.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct_texts")
     distinct = found.join(firsts.select("digest", F.col("first").alias("id")), ["digest", "id"]).dropDuplicates(["digest"])
-    rows = written(distinct.select("id", "least", F.posexplode("whole").alias("sketch", "value")), "sketched_texts")
+    rows = distinct.select("id", "least", F.posexplode("whole").alias("sketch", "value"))
+    # Each sketch sorts by the hashes after its own first, so a text meets others in each.
+    turned = F.concat(F.slice("least", F.col("sketch") + 2, F.lit(SKETCHES)), F.slice("least", F.lit(1), F.col("sketch") + 1))
+    rows = written(rows.withColumn("least", turned), "sketched_texts")
     shared = written(rows.groupBy("sketch", "value").count().where("count > 1").drop("count"), "shared_sketches")
     held = rows.join(shared, ["sketch", "value"]).select("sketch", "value", "id", "least")
     ordered = held.repartitionByRange("sketch", "value", "least", "id").sortWithinPartitions("sketch", "value", "least", "id")
