@@ -4,9 +4,10 @@ A text becomes the sequence of its runs of five words, each labelled with how
 often it has occurred before.  A sketch takes the few labelled runs with the
 smallest hashes and keeps them in the order of the text, so texts share it when
 they share content in the same order.  Texts with an equal sketch are sorted by
-the rest of their smallest hashes, and each is compared with the first one of
-its run and with a few before it: a group of n copies costs a few times n
-comparisons per sketch, and the links of all sketches hold it together.
+the rest of their smallest hashes, and each is compared with a few before it.
+Each is compared with the most central ones, too: those whose sketches the most
+texts share, so the least edited of a family of copies.  A group of n copies
+costs a few times n comparisons, and the links of all sketches hold it together.
 
 A comparison aligns two texts inside a band around the diagonal.  With m runs
 matched in order out of a and b, their similarity is m / (a + b - m), the share
@@ -43,8 +44,8 @@ SKETCHES, KEPT = 14, 3
 #: Pairs that agree in fewer smallest hashes aren't aligned; at a similarity of
 #: 0.8 fewer than one pair in two thousand has so few.
 AGREEING = 6
-#: Rows before it that a text is compared with.
-BEFORE = 4
+#: Rows before it that a text is compared with, and central ones of its sketch.
+BEFORE, CENTRAL = 4, 8
 #: Widest shift of a matching run, as a share of the longer text.
 BAND = 0.25
 
@@ -124,24 +125,27 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows, pa.int64())), *columns], names=["id", "digest", "whole", "least"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each row with the first of its sketch and with those before."""
-    key, first, before = None, None, deque(maxlen=BEFORE)
-    for batch in batches:
-        for lo in range(0, batch.num_rows, 2000):
-            pairs = []
-            for sketch, value, ident, least in zip(*(c.to_pylist() for c in batch.slice(lo, 2000).columns)):
-                row = (ident, least)
-                if key != (sketch, value):
-                    key, first = (sketch, value), row
-                    before.clear()
-                else:
-                    for other in (first, *before):
-                        if other[0] != ident and sum(map(int.__eq__, other[1], least)) >= AGREEING:
-                            pairs.append((min(ident, other[0]), max(ident, other[0])))
-                    before.append(row)
-            pairs = list(dict.fromkeys(pairs))
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
+def _neighbours(first: int, before: int):
+    """Pairs of each row with the ``first`` ones of its sketch and with those
+    ``before`` it."""
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, firsts, last = None, [], deque(maxlen=before)
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 2000):
+                pairs = []
+                for sketch, value, ident, least in zip(*(c.to_pylist() for c in batch.slice(lo, 2000).columns)):
+                    if key != (sketch, value):
+                        key, firsts = (sketch, value), []
+                        last.clear()
+                    for other, hashes in (*firsts, *last):
+                        if other != ident and sum(map(int.__eq__, hashes, least)) >= AGREEING:
+                            pairs.append((min(ident, other), max(ident, other)))
+                    (firsts if len(firsts) < first else last).append((ident, least))
+                pairs = list(dict.fromkeys(pairs))
+                yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return pair
 
 
 def _verified(least: float):
@@ -174,10 +178,16 @@ def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Each sketch sorts by the hashes after its own first, so a text meets others in each.
     turned = F.concat(F.slice("least", F.col("sketch") + 2, F.lit(SKETCHES)), F.slice("least", F.lit(1), F.col("sketch") + 1))
     rows = written(rows.withColumn("least", turned), "sketched_texts")
-    shared = written(rows.groupBy("sketch", "value").count().where("count > 1").drop("count"), "shared_sketches")
-    held = rows.join(shared, ["sketch", "value"]).select("sketch", "value", "id", "least")
-    ordered = held.repartitionByRange("sketch", "value", "least", "id").sortWithinPartitions("sketch", "value", "least", "id")
-    pairs = written(ordered.mapInArrow(_neighbours, "a long, b long").distinct(), "candidates")
+    shared = written(rows.groupBy("sketch", "value").agg(F.count("*").alias("sharing")).where("sharing > 1"), "shared_sketches")
+    held = rows.join(shared, ["sketch", "value"])
+    columns = ("sketch", "value", "id", "least")
+    alike = held.select(*columns).repartitionByRange("sketch", "value", "least", "id").sortWithinPartitions("sketch", "value", "least", "id")
+    # Small groups are compared in full by now.  Large ones are spread by id, so each part has central texts.
+    sharing = held.groupBy("id").agg(F.sum("sharing").alias("central"))
+    spread = held.where(F.col("sharing") > BEFORE + 2).join(sharing, "id").repartitionByRange("sketch", "value", F.xxhash64("id"))
+    central = spread.sortWithinPartitions("sketch", "value", F.desc("central"), "id").select(*columns)
+    pairs = alike.mapInArrow(_neighbours(1, BEFORE), "a long, b long").union(central.mapInArrow(_neighbours(CENTRAL, 0), "a long, b long"))
+    pairs = written(pairs.distinct(), "candidates")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate_ids")
     kept = written(usable.join(wanted, "id", "left_semi"), "candidate_texts")
     one, other = kept.toDF("a", "one"), kept.toDF("b", "other")
