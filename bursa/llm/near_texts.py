@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursa.llm.components import connected_components
@@ -173,20 +173,20 @@ def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     usable = texts.where("id is not null and text is not null")
     found = written(usable.mapInArrow(_sketched, "id long, digest binary, whole array<long>, least array<int>"), "sketches")
     firsts = written(found.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct_texts")
-    distinct = found.join(firsts.select("digest", F.col("first").alias("id")), ["digest", "id"]).dropDuplicates(["digest"])
-    rows = distinct.select("id", "least", F.posexplode("whole").alias("sketch", "value"))
+    distinct = written(found.join(firsts.select("digest", F.col("first").alias("id")), ["digest", "id"]).dropDuplicates(["digest"]), "sketched_texts")
+    rows = distinct.select("digest", F.posexplode("whole").alias("sketch", "value"))
+    shared = written(rows.groupBy("sketch", "value").agg(F.count("*").alias("sharing")).where("sharing > 1"), "shared_sketches")
     # Each sketch sorts by the hashes after its own first, so a text meets others in each.
     turned = F.concat(F.slice("least", F.col("sketch") + 2, F.lit(SKETCHES)), F.slice("least", F.lit(1), F.col("sketch") + 1))
-    rows = written(rows.withColumn("least", turned), "sketched_texts")
-    shared = written(rows.groupBy("sketch", "value").agg(F.count("*").alias("sharing")).where("sharing > 1"), "shared_sketches")
-    held = rows.join(shared, ["sketch", "value"])
+    held = rows.join(shared, ["sketch", "value"]).join(distinct.select("digest", "id", "least"), "digest")
+    held = held.withColumn("central", F.sum("sharing").over(Window.partitionBy("digest")))
+    held = written(held.select("sketch", "value", "id", turned.alias("least"), "sharing", "central"), "held_sketches")
     columns = ("sketch", "value", "id", "least")
     alike = held.select(*columns).repartitionByRange("sketch", "value", "least", "id").sortWithinPartitions("sketch", "value", "least", "id")
     # Small groups are compared in full by now.  Large ones are spread by id, so each part has central texts.
-    sharing = held.groupBy("id").agg(F.sum("sharing").alias("central"))
-    spread = held.where(F.col("sharing") > BEFORE + 2).join(sharing, "id").repartitionByRange("sketch", "value", F.xxhash64("id"))
+    spread = held.where(F.col("sharing") > BEFORE + 1).repartitionByRange("sketch", "value", F.xxhash64("id"))
     central = spread.sortWithinPartitions("sketch", "value", F.desc("central"), "id").select(*columns)
-    pairs = alike.mapInArrow(_neighbours(1, BEFORE), "a long, b long").union(central.mapInArrow(_neighbours(CENTRAL, 0), "a long, b long"))
+    pairs = alike.mapInArrow(_neighbours(0, BEFORE), "a long, b long").union(central.mapInArrow(_neighbours(CENTRAL, 0), "a long, b long"))
     pairs = written(pairs.distinct(), "candidates")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate_ids")
     kept = written(usable.join(wanted, "id", "left_semi"), "candidate_texts")
