@@ -12,7 +12,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursa.llm import jobs, mixing, near_texts, surrogates, toxicity
+from bursa.llm import jobs, mixing, near_texts, packing, surrogates, toxicity
 from bursa.llm.tables import read_corpus, written
 
 
@@ -43,8 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every piece of a document in the training sequences."""
-    return jobs.pack(docs)
+    """The training sequences: every piece of a document with its token ids and
+    its place."""
+    return packing.pack_pieces(packing.cut_documents(docs, jobs.default_tokenizer()))
 
 
 STAGES = [
