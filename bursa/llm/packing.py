@@ -12,6 +12,10 @@ whatever the size of the corpus.  Every piece then finds its sequence from its
 rank among the pieces of its length; ranks come from counts per bucket, so no
 task ranks all pieces of a common length.
 
+Pieces with a place in training are packed in that order instead: training is
+cut into stretches of some thousand pieces, each stretch gets a plan of its own,
+and its sequences are numbered by the places of their pieces.
+
 Null texts count as empty ones and give one piece with the end token.  Equal
 documents, or equal ids, are packed each on its own.  An empty table gives no
 sequences.
@@ -35,6 +39,11 @@ from bursa.llm.tables import row_hash, written
 WINDOW = 2048
 STEP = 8
 BUCKET_ROWS = 5_000
+#: Most and fewest pieces of a stretch of training, which one task packs, and
+#: the number of stretches that a small corpus is cut into between these limits.
+STRETCH_ROWS, LEAST_ROWS, STRETCHES = 10_000, 1_000, 16
+#: How often pieces of a stretch change seats.
+ROUNDS = 5
 
 
 #: Words kept with their ids per Python process, and the longest of them.
@@ -264,3 +273,72 @@ def pack_pieces(pieces: DataFrame, length_col: str = "length", window: int = WIN
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "key").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("length").over(in_sequence), F.lit(0)).alias("offset")
     return placed.select("piece.*", "sequence_id", offset)
+
+
+def fill_in_order(lengths: np.ndarray, places: np.ndarray, window: int = WINDOW, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and the offset in it of each piece.  The repeats of a
+    pattern are spread evenly over the pieces of each length in the order of
+    ``places``.  Pieces of a length then change seats, so that each comes to
+    others of about its place."""
+    units = -(-lengths // step)
+    slots, first = [], 0
+    for pattern, repeats in plan_sequences(dict(zip(*(x.tolist() for x in np.unique(units, return_counts=True)))), -(-window // step)):
+        for length, times in pattern.items():
+            turn = np.repeat(np.arange(repeats), times)
+            slots.append((np.full(len(turn), length), (turn + 0.5) / repeats, first + turn))
+        first += repeats
+    of_length, progress, sequence = (np.concatenate(x) for x in zip(*slots))
+    found, by_place = np.empty(len(lengths), np.int64), np.lexsort((places, units))
+    for _ in range(ROUNDS):
+        found[by_place] = sequence[np.lexsort((sequence, progress, of_length))]
+        mean = np.bincount(found, places) / np.bincount(found)
+        progress = mean[sequence]
+    number = np.empty(first, np.int64)
+    number[np.argsort(mean, kind="stable")] = np.arange(first)
+    found = number[found]
+    order = np.lexsort((places, found))
+    before = np.cumsum(lengths[order]) - lengths[order]
+    offsets = np.empty(len(lengths), np.int64)
+    offsets[order] = before - before[np.searchsorted(found[order], found[order])]
+    return found, offsets
+
+
+def pack_in_order(pieces: DataFrame, position_col: str, length_col: str = "length", window: int = WINDOW, step: int = STEP) -> DataFrame:
+    """Like ``pack_pieces``, but sequences follow one another as their pieces do
+    by ``position_col``, their place in training from 0 to 1."""
+    pieces = pieces.drop("sequence_id", "offset")
+    place = F.least(F.greatest(F.coalesce(F.col(position_col).cast("double"), F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
+    held = pieces.select(
+        F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("piece"),
+        F.col(length_col).cast("long").alias("length"),
+        place.alias("place"),
+        row_hash(pieces).alias("key"),
+    )
+    held = written(held, "pieces")
+    rows = held.count()
+    stretches = max(1, -(-rows // STRETCH_ROWS), min(STRETCHES, rows // LEAST_ROWS))
+    held = held.withColumn("stretch", F.least(F.floor(F.col("place") * stretches), F.lit(stretches - 1)).cast("int"))
+
+    def count(table: pa.Table) -> pa.Table:
+        histogram = dict(zip(table["units"].to_pylist(), table["count"].to_pylist()))
+        sequences = sum(repeats for _, repeats in plan_sequences(histogram, -(-window // step)))
+        return pa.table({"stretch": table["stretch"][:1], "sequences": pa.array([sequences], pa.int64())})
+
+    # The lengths alone tell how many sequences a stretch has, and so where the next one starts to number.
+    histograms = held.groupBy("stretch", F.ceil(F.col("length") / step).cast("int").alias("units")).count()
+    firsts, total = {}, 0
+    for row in sorted(histograms.groupBy("stretch").applyInArrow(count, "stretch int, sequences long").collect()):
+        firsts[row.stretch] = total
+        total += row.sequences
+
+    def pack(table: pa.Table) -> pa.Table:
+        length, place, key = (table[c].to_numpy() for c in ("length", "place", "key"))
+        order = np.lexsort((key, place))  # the same in every attempt of a task
+        sequence, offset = fill_in_order(length[order], place[order], window, step)
+        out = np.lexsort((offset, sequence))
+        numbers = pa.array(sequence[out] + firsts[table["stretch"][0].as_py()])
+        packed = table.select(["piece"]).take(pa.array(order[out]))
+        return packed.append_column("sequence_id", numbers).append_column("offset", pa.array(offset[out]))
+
+    schema = held.select("piece", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
+    return held.groupBy("stretch").applyInArrow(pack, schema).select("piece.*", "sequence_id", "offset")

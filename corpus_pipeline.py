@@ -36,16 +36,19 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in training order, each as often as the mix uses it."""
+    """Documents in training order, each as often as the mix uses it, and the
+    ``position`` of each use."""
     sized = docs.withColumn("words_", mixing.word_count(F.col("text")))
     mixed = mixing.mix_sources(sized, jobs.source_weights(docs), "words_")
-    return mixing.training_order(mixed).select(*docs.columns)
+    return mixing.training_order(mixed).select(*docs.columns, "position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training sequences: every piece of a document with its token ids and
-    its place."""
-    return packing.pack_pieces(packing.cut_documents(docs, jobs.default_tokenizer()))
+    """The training sequences in training order: every piece of a document with
+    its token ids and its place."""
+    uses = docs.select(F.struct("doc_id", "position").alias("use"), "text")
+    pieces = packing.cut_documents(uses, jobs.default_tokenizer(), id_col="use")
+    return packing.pack_in_order(pieces.select("use.*", *pieces.columns[1:]), "position")
 
 
 STAGES = [

@@ -54,6 +54,23 @@ def test_pieces_hold_the_tokens_of_their_documents(spark):
         assert at <= 64
 
 
+def test_packing_in_order_over_several_stretches(spark, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH_ROWS", 500)
+    rows = [(i, int(n), i / 3000) for i, n in enumerate(np.random.default_rng(5).integers(1, 65, 3000))]
+    pieces = spark.createDataFrame(rows + [(3000, 64, None), (3001, 1, 1.0)], "id long, length int, position double")
+    got = packing.pack_in_order(pieces, "position", window=64, step=1).collect()
+    assert sorted(r.id for r in got) == list(range(3002))
+    sequences: dict[int, list] = {}
+    for r in sorted(got, key=lambda r: r.offset):
+        assert r.offset == sum(p.length for p in sequences.setdefault(r.sequence_id, []))
+        sequences[r.sequence_id].append(r)
+    assert sorted(sequences) == list(range(len(sequences)))
+    assert all(sum(p.length for p in s) <= 64 for s in sequences.values())
+    assert sum(r.length for r in got) > 0.95 * 64 * len(sequences)
+    assert all(abs(r.sequence_id / len(sequences) - (r.position or 0)) < 0.1 for r in got)
+    assert packing.pack_in_order(pieces.limit(0), "position").count() == 0
+
+
 def test_packing_an_empty_table(spark):
     assert jobs.pack(spark.createDataFrame([], DOCS)).count() == 0
 
