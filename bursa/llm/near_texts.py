@@ -9,6 +9,11 @@ Each is compared with the most central ones, too: those whose sketches the most
 texts share, so the least edited of a family of copies.  A group of n copies
 costs a few times n comparisons, and the links of all sketches hold it together.
 
+Where texts with an equal sketch are still in different groups after that, every
+pair from two groups is looked at: an index of their runs counts what two texts
+have in common, and those with enough are aligned.  Large sets are dealt to parts,
+and every two parts meet in a task.
+
 A comparison aligns two texts inside a band around the diagonal.  With m runs
 matched in order out of a and b, their similarity is m / (a + b - m), the share
 of five-word runs that both have.  Verified pairs are links, and the connected
@@ -46,6 +51,8 @@ SKETCHES, KEPT = 14, 3
 AGREEING = 6
 #: Rows before it that a text is compared with, and central ones of its sketch.
 BEFORE, CENTRAL = 4, 8
+#: Texts in a part of a large set with an equal sketch.
+PART = 1000
 #: Widest shift of a matching run, as a share of the longer text.
 BAND = 0.25
 
@@ -166,6 +173,48 @@ def _verified(least: float):
     return verify
 
 
+def _joined(least: float):
+    """Links that join the groups in a set of texts: for any two similar texts,
+    those with the groups given make them one group."""
+
+    def join(table: pa.Table) -> pa.Table:
+        ids, groups = table["id"].to_numpy(), np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+        links = []
+        with np.errstate(over="ignore"):
+            runs = [labelled_runs(text.as_py()) for text in table["text"]]
+        sizes = np.array([len(x) for x in runs])
+        codes = np.unique(np.concatenate(runs), return_inverse=True)[1]
+        holders = np.repeat(np.arange(len(runs)), sizes)[np.argsort(codes, kind="stable")]
+        ends = np.cumsum(np.bincount(codes))
+        starts, firsts = np.concatenate([[0], ends[:-1]]), np.cumsum(sizes) - sizes
+        # Every pair from two groups has a text outside the largest one.
+        for one in np.flatnonzero((groups != np.bincount(groups).argmax()) & (sizes > 0)):
+            own = codes[firsts[one] : firsts[one] + sizes[one]]
+            common = np.bincount(np.concatenate([holders[a:b] for a, b in zip(starts[own], ends[own])]), minlength=len(runs))
+            enough = common >= least * (sizes[one] + sizes - common)
+            for other in np.flatnonzero(enough & (groups != groups[one])):
+                if groups[other] != groups[one] and alignment(runs[one], runs[other]) >= least:
+                    links.append((ids[one], ids[other]))
+                    groups[groups == groups[other]] = groups[one]
+        return pa.table({c: pa.array([x[i] for x in links], pa.int64()) for i, c in enumerate("ab")})
+
+    return join
+
+
+def _links_between(held: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between groups of ``links`` that share a sketch."""
+    large = held.where(F.col("sharing") > BEFORE + 1).select("sketch", "value", "id", "sharing")
+    large = large.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    large = written(large, "large_sketches")
+    mixed = large.groupBy("sketch", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    parts = F.ceil(F.col("sharing") / PART).cast("int")
+    dealt = large.join(mixed.select("sketch", "value"), ["sketch", "value"]).withColumn("parts", parts)
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 or part != other")
+    dealt = dealt.select("sketch", "value", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "id", "component")
+    return dealt.join(texts, "id").groupBy("sketch", "value", "one", "two").applyInArrow(_joined(least), "a long, b long")
+
+
 def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST) -> DataFrame:
     """Per row of ``docs``: its id, ``group_id`` (the smallest id of its group)
     and ``kept``, true for the one document of each group that stays."""
@@ -192,7 +241,8 @@ def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     kept = written(usable.join(wanted, "id", "left_semi"), "candidate_texts")
     one, other = kept.toDF("a", "one"), kept.toDF("b", "other")
     compared = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
-    links = compared.mapInArrow(_verified(least), "a long, b long")
+    links = written(compared.mapInArrow(_verified(least), "a long, b long"), "links")
+    links = links.unionByName(_links_between(held, links, usable, least))
     copies = found.select("digest", "id").join(firsts.where("copies > 1"), "digest").select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.unionByName(copies))
     return texts.select("id").join(groups, "id", "left").select(

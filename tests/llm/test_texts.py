@@ -29,6 +29,29 @@ def test_groups_of_near_texts(spark):
     assert near_texts.group_texts(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_no_link_is_lost_in_a_large_family(spark, monkeypatch):
+    # The first comparisons reach one text each, and the family is dealt to parts: every similar pair is still found.
+    monkeypatch.setattr(near_texts, "BEFORE", 1)
+    monkeypatch.setattr(near_texts, "CENTRAL", 1)
+    monkeypatch.setattr(near_texts, "PART", 40, raising=False)
+    rng = np.random.default_rng(11)
+    base, rows = _words(rng, 300), []
+
+    def edited(words, count):
+        places = set(rng.choice(300, count, replace=False).tolist())
+        return [f"x{rng.integers(1 << 40)}" if at in places else word for at, word in enumerate(words)]
+
+    for _ in range(150):
+        words = edited(base, 8)
+        rows += [" ".join(words), " ".join(edited(words, 5))]
+    with np.errstate(over="ignore"):
+        runs = [near_texts.labelled_runs(text) for text in rows]
+    pairs = [i for i in range(0, len(rows), 2) if near_texts.alignment(runs[i], runs[i + 1]) >= near_texts.LEAST]
+    groups = {r.doc_id: r.group_id for r in near_texts.group_texts(spark.createDataFrame(list(enumerate(rows)), DOCS)).collect()}
+    assert len(pairs) > 100 and len(set(groups.values())) > 50
+    assert [i for i in pairs if groups[i] != groups[i + 1]] == []
+
+
 def test_alignment_counts_what_stands_in_order():
     runs = np.arange(100, dtype=np.uint64)
     assert near_texts.alignment(runs, runs) == 1
