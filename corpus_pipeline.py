@@ -23,10 +23,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = near_texts.group_texts(docs)
-    dropped = written(groups.where("not kept").select("doc_id").distinct(), "near_duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, and one row of each document."""
+    # Documents without an id go by their text, with numbers so large that one with an id stays instead.
+    of_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    known = docs.withColumn("known_as", F.coalesce(F.col("doc_id").cast("long"), of_text))
+    groups = near_texts.group_texts(known, "known_as")
+    dropped = written(groups.where("not kept").select("known_as").distinct(), "near_duplicates")
+    return known.join(dropped, "known_as", "left_anti").dropDuplicates(["known_as", "text"]).select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -33,3 +33,11 @@ def test_sequences_follow_the_mixture(spark):
     positions = np.array([r.position for r in packed])
     assert set(ids.tolist()) == set(range(ids.max() + 1))
     assert np.corrcoef(ids, positions)[0, 1] > 0.9
+
+
+def test_one_row_of_equal_documents_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (2, three), (3, three), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(1, one), (None, two), (2, three), (4, None)]))
