@@ -8,7 +8,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bursa.llm import archives, exact_search, extraction, mixing, near_texts, near_vectors, packing, surrogates, toxicity
+from bursa.llm import (
+    archives,
+    clustering,
+    exact_search,
+    extraction,
+    hard_negatives,
+    mixing,
+    near_texts,
+    near_vectors,
+    packing,
+    surrogates,
+    token_counts,
+    toxicity,
+)
 from bursa.llm.tables import read_corpus
 from bursa.llm.vectors import is_finite
 
@@ -17,6 +30,8 @@ TOKENIZER = "byte_bpe_50k.json"
 MOST_TOXIC = 0.5
 #: Key of the surrogates; whoever knows it can tell which surrogate an entity gets.
 SECRET = "corpus"
+#: Labels of the embeddings, and the tokens that a short context holds.
+LABELS, SHORT_CONTEXT = 10, 512
 
 
 def default_tokenizer() -> str:
@@ -106,3 +121,23 @@ def replace_personal_data(spark: SparkSession, tables_dir: str, secret: str = SE
     """All documents with surrogates for the personal data in them."""
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
     return surrogates.replace_entities(docs, secret, count_col="replaced")
+
+
+def mine_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.  Every seventh row gets the
+    next label first, as labels are never all right."""
+    next_label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % LABELS).otherwise(F.col("label"))
+    embeddings = read_corpus(spark, tables_dir, "embeddings").withColumn("label", next_label)
+    return hard_negatives.mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Tokens of all documents, and whether they exceed a short context."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    counted = token_counts.count_tokens(docs, tokenizer_file or default_tokenizer())
+    return counted.withColumn("over_limit", F.col("n_tokens") > SHORT_CONTEXT)
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings of 64 components in 40 clusters."""
+    return clustering.cluster_vectors(read_corpus(spark, tables_dir, "embeddings"), width=64, seed="2:")
