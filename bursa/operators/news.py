@@ -7,7 +7,7 @@ scan - no Python worker, no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursa.functions import news_rules as rules
@@ -64,11 +64,15 @@ def count_processed(feeds: dict[str, DataFrame]) -> DataFrame:
 TITLE_CODE = r"^([A-Za-z]{2,5}):"
 
 
+def headline_ticker(title: str = "judul") -> Column:
+    """Ticker ('CODE.JK') of a title that starts with a code and a colon."""
+    return F.concat(F.upper(F.regexp_extract(title, TITLE_CODE, 1)), F.lit(".JK"))
+
+
 def headline_tickers(articles: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     """Articles whose title starts with a 2-5 letter code and a colon, keyed by
     the ticker ('CODE.JK') and the exchange month they were scraped in."""
-    code = F.regexp_extract(F.col("judul"), TITLE_CODE, 1)
     return articles.where(F.col("judul").rlike(TITLE_CODE)).select(
-        F.concat(F.upper(code), F.lit(".JK")).alias("ticker"),
+        headline_ticker().alias("ticker"),
         F.trunc(local_day("scraped_at", tz), "month").alias("month"),
     )

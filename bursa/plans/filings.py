@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bursa import schemas
-from bursa.operators import filings, prices, profiling
+from bursa.operators import filing_history, filings, prices, profiling
 from bursa.sources import sinks
 from bursa.sources.tables import read, read_table
 from bursa.sources.workspace import path_exists, run_dir
@@ -80,6 +80,16 @@ def run_filings_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.schema(schemas.FILINGS).parquet(f"{out}/current").select(*schemas.FILINGS.fieldNames())
 
 
+def run_filing_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every measure that an amended filing changed."""
+    return filing_history.restatements(_filings(spark, tables_dir))
+
+
+def run_filings_period_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter-over-quarter change of two ratios of every current filing."""
+    return filing_history.quarterly_trend(_filings(spark, tables_dir))
+
+
 def run_profitability_ratio_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filings.ratio_report(enriched_filings(spark, tables_dir))
 

@@ -12,7 +12,7 @@ from bursa import schemas
 from bursa.functions.calendar import local_day
 from bursa.functions.keys import ticker_key
 from bursa.operators import prices, series
-from bursa.sources import sinks
+from bursa.sources import compaction, sinks
 from bursa.sources.tables import read, read_table
 from bursa.sources.workspace import path_exists, run_dir
 
@@ -118,6 +118,16 @@ def run_refresh_request_report(
     return report.select("request_id", "ticker", "bars", "daily_rows", "monthly_rows", "yearly_rows", "status")
 
 
+def run_series_store_compaction(spark: SparkSession, tables_dir: str, appends: int = 4) -> DataFrame:
+    """Land all stored series, superseded ones included, in ``appends`` appends
+    to the store, then merge the files of each folder; returns the store."""
+    store_dir = f"{run_dir(spark, 'series_compaction')}/series_store"
+    rows = series.unpack_series(read_table(spark, tables_dir, "stored_series"))
+    rows.repartition(appends).write.partitionBy(*STORE_KEYS).parquet(store_dir)
+    compaction.compact(spark, store_dir, schemas.SERIES_ROWS, STORE_KEYS)
+    return read_store(spark, store_dir)
+
+
 def run_series_documents(
     spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, saved_at: dt.datetime = SAVED_AT
 ) -> DataFrame:

@@ -300,6 +300,114 @@ SELECT _id, coalesce(judul, '') AS judul, coalesce(konten, '') AS konten, coales
 FROM stock_news
 """
 
+_POSITIVE = "{0} > 0 AND isfinite({0})"
+_ADJUSTED = f"""
+WITH kept AS ({PRICE_BARS_UPSERT_SQL}),
+splits AS (SELECT ticker, "Date", "Stock_Splits" AS ratio FROM kept WHERE {_POSITIVE.format('"Stock_Splits"')}),
+factors AS (
+  SELECT k.ticker, k."Date", product(s.ratio) AS factor
+  FROM kept k JOIN splits s ON s.ticker = k.ticker AND s."Date" > k."Date" GROUP BY 1, 2
+), adjusted AS (
+  SELECT ticker, "Date", "Open" / f AS "Open", "High" / f AS "High", "Low" / f AS "Low", "Close" / f AS "Close",
+         "Volume" * f AS "Volume", f AS factor
+  FROM (SELECT k.*, coalesce(x.factor, 1.0) AS f FROM kept k LEFT JOIN factors x USING (ticker, "Date"))
+), closes AS (
+  SELECT ticker, {_DAY} AS "day", arg_max("Close", "Date") AS c FROM adjusted WHERE {_POSITIVE.format('"Close"')} GROUP BY 1, 2
+), steps AS (
+  SELECT *, year("day") AS y, c / lag(c) OVER (PARTITION BY ticker ORDER BY "day") AS step,
+         c / max(c) OVER (PARTITION BY ticker, year("day") ORDER BY "day") AS fall
+  FROM closes
+)
+"""
+
+SPLIT_ADJUSTED_BARS_SQL = _ADJUSTED + "SELECT * FROM adjusted"
+
+TICKER_YEARLY_RISK_SQL = (
+    _ADJUSTED
+    + """, years AS (
+  SELECT ticker, y, count(*) AS days, arg_max(c, "day") AS last_close, stddev_samp(step) AS volatility, min(fall) AS trough
+  FROM steps GROUP BY 1, 2
+)
+SELECT ticker, CAST(y AS INTEGER) AS "year", days, last_close,
+       last_close / lag(last_close) OVER (PARTITION BY ticker ORDER BY y) AS growth, volatility, trough
+FROM years"""
+)
+
+MARKET_INDEX_SQL = (
+    _ADJUSTED
+    + """, days AS (
+  SELECT "day", count(*) AS tickers, count(*) FILTER (WHERE step > 1 + 1e-9) AS rising,
+         count(*) FILTER (WHERE step < 1 - 1e-9) AS falling, avg(step) AS change
+  FROM steps WHERE step IS NOT NULL GROUP BY 1
+)
+SELECT *, 100 * product(change) OVER (ORDER BY "day") AS level FROM days"""
+)
+
+MISSING_BAR_RUNS_SQL = f"""
+WITH present AS (SELECT DISTINCT upper(ticker) AS ticker, {_DAY} AS d FROM price_bars WHERE "Date" IS NOT NULL),
+span AS (SELECT ticker, min(d) AS lo, max(d) AS hi FROM present GROUP BY 1),
+cal AS (SELECT d, row_number() OVER (ORDER BY d) AS n FROM (SELECT DISTINCT d FROM present)),
+gone AS (
+  SELECT s.ticker, c.d, c.n - row_number() OVER (PARTITION BY s.ticker ORDER BY c.n) AS run
+  FROM span s JOIN cal c ON c.d BETWEEN s.lo AND s.hi ANTI JOIN present p ON p.ticker = s.ticker AND p.d = c.d
+)
+SELECT ticker, min(d) AS gap_start, max(d) AS gap_end, count(*) AS missing_days FROM gone GROUP BY ticker, run
+"""
+
+NEWS_PRICE_REACTION_SQL = f"""
+WITH a AS (
+  SELECT _id, upper(regexp_extract(judul, '^([A-Za-z]{{2,5}}):', 1)) || '.JK' AS ticker,
+         CAST(timezone('Asia/Jakarta', scraped_at) AS DATE) AS d
+  FROM stock_news WHERE regexp_matches(judul, '^[A-Za-z]{{2,5}}:')
+), c AS (
+  SELECT upper(ticker) AS ticker, {_DAY} AS d, avg("Close") AS v FROM price_bars
+  WHERE "Date" IS NOT NULL GROUP BY 1, 2 HAVING avg("Close") IS NOT NULL AND NOT isnan(avg("Close"))
+), r AS (
+  SELECT a._id, a.ticker, a.d AS article_day, max(c.d) FILTER (WHERE c.d < a.d) AS day_before,
+         arg_max(c.v, c.d) FILTER (WHERE c.d < a.d) AS close_before, min(c.d) FILTER (WHERE c.d > a.d) AS day_after,
+         arg_min(c.v, c.d) FILTER (WHERE c.d > a.d) AS close_after
+  FROM a LEFT JOIN c USING (ticker) GROUP BY 1, 2, 3
+)
+SELECT *, close_after / NULLIF(close_before, 0) AS ratio FROM r
+"""
+
+SERIES_STORE_COMPACTION_SQL = """
+WITH flat AS (SELECT ticker, "interval", saved_at, unnest(data) AS e FROM stored_series)
+SELECT ticker, "interval", CAST(coalesce(e."Date", e."Month", e."Year") AS DATE) AS period,
+       e.Avg_Open, e.Avg_Close, e.Avg_High, e.Avg_Low, e.Avg_Volume, saved_at
+FROM flat
+"""
+
+
+def _number(m: str) -> str:
+    return f"CASE WHEN regexp_matches(\"{m}\", '{_NUM_RE}') THEN CAST(trim(\"{m}\") AS DOUBLE) END"
+
+
+FILING_RESTATEMENTS_SQL = (
+    "WITH docs AS (SELECT DISTINCT * FROM filings WHERE EntityCode IS NOT NULL), long AS ("
+    + " UNION ALL ".join(
+        f"SELECT _id, '{m}' AS measure, EntityCode, CurrentPeriodEndDate, loaded_at, {_number(m)} AS v FROM docs" for m in MEASURES
+    )
+    + """), versions AS (
+  SELECT *, lag(_id) OVER w AS previous_id, lag(v) OVER w AS old_value FROM long
+  WINDOW w AS (PARTITION BY measure, EntityCode, CurrentPeriodEndDate ORDER BY loaded_at, _id)
+)
+SELECT _id, measure, EntityCode, CurrentPeriodEndDate, previous_id, old_value, v AS new_value
+FROM versions WHERE previous_id IS NOT NULL AND v IS DISTINCT FROM old_value"""
+)
+
+FILINGS_PERIOD_TREND_SQL = f"""
+WITH newest AS ({FILINGS_LATEST_UPSERT_SQL}),
+r AS (
+  SELECT EntityCode, CurrentPeriodEndDate, TRY_CAST(CurrentPeriodEndDate AS DATE) AS d,
+         {_div(f"coalesce({_number('ProfitLossBeforeIncomeTax')}, 0)", f"coalesce({_number('RevenueFromInsurancePremiums')}, 0)")} AS margin,
+         {_div(f"coalesce({_number('Cash')}, 0)", f"coalesce({_number('Assets')}, 0)")} AS cash
+  FROM newest WHERE {_ANY}
+)
+SELECT a.EntityCode, a.CurrentPeriodEndDate, a.margin, a.cash, a.margin - b.margin, a.cash - b.cash
+FROM r a LEFT JOIN r b ON b.EntityCode = a.EntityCode AND b.d = CAST(date_trunc('quarter', a.d) AS DATE) - 1
+"""
+
 STATEMENTS: dict[str, str] = {
     "daily_rollup": DAILY_ROLLUP_SQL,
     "monthly_rollup": MONTHLY_ROLLUP_SQL,
@@ -334,4 +442,12 @@ STATEMENTS: dict[str, str] = {
     "ticker_news_coverage": TICKER_NEWS_COVERAGE_SQL,
     "count_processed_news": COUNT_PROCESSED_NEWS_SQL,
     "article_from_json": ARTICLE_FROM_JSON_SQL,
+    "split_adjusted_bars": SPLIT_ADJUSTED_BARS_SQL,
+    "ticker_yearly_risk": TICKER_YEARLY_RISK_SQL,
+    "market_index": MARKET_INDEX_SQL,
+    "missing_bar_runs": MISSING_BAR_RUNS_SQL,
+    "news_price_reaction": NEWS_PRICE_REACTION_SQL,
+    "series_store_compaction": SERIES_STORE_COMPACTION_SQL,
+    "filing_restatements": FILING_RESTATEMENTS_SQL,
+    "filings_period_trend": FILINGS_PERIOD_TREND_SQL,
 }

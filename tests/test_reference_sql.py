@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from bursa.plans import filings as filing_jobs
+from bursa.plans import market as market_jobs
 from bursa.plans import news as news_jobs
 from bursa.plans import prices as price_jobs
 from bursa.plans.reference_sql import STATEMENTS
@@ -46,6 +47,14 @@ JOBS = {
     "ticker_news_coverage": news_jobs.run_ticker_news_coverage,
     "count_processed_news": news_jobs.run_count_processed_news,
     "article_from_json": news_jobs.run_article_from_json,
+    "split_adjusted_bars": market_jobs.run_split_adjusted_bars,
+    "ticker_yearly_risk": market_jobs.run_ticker_yearly_risk,
+    "market_index": market_jobs.run_market_index,
+    "missing_bar_runs": market_jobs.run_missing_bar_runs,
+    "news_price_reaction": market_jobs.run_news_price_reaction,
+    "series_store_compaction": price_jobs.run_series_store_compaction,
+    "filing_restatements": filing_jobs.run_filing_restatements,
+    "filings_period_trend": filing_jobs.run_filings_period_trend,
 }
 ORDERED = {"price_bars_preview", "open_close_chart_series"}
 LOOSE = {"ratio_correlation": 1e-6, "margin_box_stats": 1e-9}
