@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from bursa.functions.numbers import is_decimal, parse_amount
 from bursa.functions.ratios import EPS, indicator_columns
+from bursa.functions.text import is_whole_json_object
 from bursa.schemas import ENRICHED_COLUMNS, FILINGS, IDENTIFIERS, MEASURES
 
 
@@ -96,24 +97,12 @@ def filter_cash_ratio(enriched: DataFrame, upper: float = 0.05) -> DataFrame:
     return enriched.where(r.isNotNull() & (r != 0) & (r < upper))
 
 
-__all__ = [
-    "IDENTIFIERS",
-    "any_measure_present",
-    "clean_measures",
-    "enrich",
-    "filter_any_measure",
-    "filter_cash_ratio",
-    "latest_filings",
-    "measure_rejects",
-    "ratio_report",
-]
-
-
 def any_measure_key(doc_json: Column, measures: Sequence[str] = MEASURES) -> Column:
-    """True when the raw JSON document names at least one measure, even with
-    an explicit null value - the test a typed column cannot make."""
+    """True when the text is one JSON object that names at least one measure,
+    even with an explicit null value - the test a typed column cannot make."""
     keys = F.array(*[F.lit(m) for m in measures])
-    return F.coalesce(F.arrays_overlap(F.json_object_keys(doc_json), keys), F.lit(False))
+    named = F.coalesce(F.arrays_overlap(F.json_object_keys(doc_json), keys), F.lit(False))
+    return named & is_whole_json_object(doc_json)
 
 
 def filter_raw_documents(docs: DataFrame, json_col: str = "value", measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -122,9 +111,10 @@ def filter_raw_documents(docs: DataFrame, json_col: str = "value", measures: Seq
     return docs.where(any_measure_key(F.col(json_col), measures))
 
 
-def enrich_documents(docs: DataFrame, json_col: str, eps: float = EPS) -> DataFrame:
+def enrich_documents(docs: DataFrame, json_col: str, eps: float = EPS, keep: Sequence[str] = ()) -> DataFrame:
     """The 35 enriched columns of every raw JSON filing that names a measure.
-    Numbers may be JSON numbers or text; null and absent measures are 0."""
+    Numbers may be JSON numbers or text; null and absent measures are 0.
+    ``keep`` names columns of ``docs`` to carry along (after the 35)."""
     fields = T.StructType([T.StructField(c, T.StringType()) for c in (*IDENTIFIERS, *MEASURES)])
-    raw = filter_raw_documents(docs, json_col).select(F.from_json(json_col, fields).alias("filing")).select("filing.*")
-    return clean_measures(raw).withColumns(indicator_columns(eps)).select(*ENRICHED_COLUMNS)
+    raw = filter_raw_documents(docs, json_col).select(*keep, F.from_json(json_col, fields).alias("filing")).select(*keep, "filing.*")
+    return clean_measures(raw).withColumns(indicator_columns(eps)).select(*ENRICHED_COLUMNS, *keep)

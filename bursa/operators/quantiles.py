@@ -1,85 +1,92 @@
-"""Exact quantiles without holding a group in one task.
+"""Exact quantiles by counting, without sorting or gathering a group.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer.  Here a group's sorted position is found by counting instead:
-
-1. approximate split points over all values cut the value line into about
-   ``buckets`` ranges (JVM-side binary search with ``Bucketizer``);
-2. exact counts per (group, bucket) locate, for every wanted rank, the bucket
-   that holds it and the rank's offset inside that bucket;
-3. only the rows of those target buckets are reduced to (value, count) pairs
-   and ranked, so the largest ranked set is one bucket - about 1/``buckets``
-   of the data, and far less when values repeat.
+buffer.  Here the values at the wanted ranks are closed in on instead: approximate
+quantiles cut the value line into ranges, exact counts say which range holds each
+rank, and the ranges found are cut again until each is a single value.  A cut
+value is a range of its own, so every pass removes one at least, and common values
+are found at once.  Each pass divides the rows left by about ``buckets``: four of
+them suffice for 10^11 values.  What comes to the driver are counts per group and
+range, whatever the number of rows.
 
 Quantiles interpolate linearly between the order statistics at
-``floor(p * (n - 1))`` and ``ceil(p * (n - 1))``.
+``floor(p * (n - 1))`` and ``ceil(p * (n - 1))``.  NaN counts as the largest value.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
+from functools import reduce
+from typing import Any
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+LARGEST = sys.float_info.max
+#: A group, and the edges of a range of its values (the upper one is outside).
+Range = tuple[Any, float, float]
 
-def _split_points(values: DataFrame, value: str, buckets: int) -> list[float]:
-    probs = [i / buckets for i in range(1, buckets)]
-    row = values.agg(F.percentile_approx(value, probs, 10 * buckets).alias("s")).first()
-    pts = sorted({float(x) for x in (row["s"] or []) if x is not None and math.isfinite(x)})
-    return [-math.inf, *(pts or [0.0]), math.inf]
 
+def _counts(values: DataFrame, group: str, value: str, ranges: set[Range], buckets: int) -> dict[Any, list[tuple[float, float, int]]]:
+    """The rows of ``ranges``, cut and counted: edges and count per group."""
+    inside = [F.col(group).eqNullSafe(F.lit(g)) & (F.col(value) >= low) & (F.col(value) < high) for g, low, high in ranges]
+    rows = values.where(reduce(Column.__or__, inside))
+    sketch = F.percentile_approx(value, [i / buckets for i in range(buckets + 1)], 10 * buckets)
+    cuts = {x for row in rows.groupBy(group).agg(sketch.alias("cuts")).collect() for x in row["cuts"]}
+    cuts |= {edge for _, low, high in ranges for edge in (low, high)}
+    edges = sorted({-math.inf, math.inf} | cuts | {math.nextafter(x, math.inf) for x in cuts if math.isfinite(x)})
+    cut = Bucketizer(splits=edges, inputCol=value, outputCol="range_").transform(rows)
+    found: dict[Any, list[tuple[float, float, int]]] = {}
+    for g, at, count in sorted(cut.groupBy(group, "range_").count().collect(), key=lambda row: row["range_"]):
+        found.setdefault(g, []).append((edges[int(at)], edges[int(at) + 1], count))
+    return found
 
-def exact_quantiles(
-    df: DataFrame, group: str, value: str, probs: Sequence[float], buckets: int = 1000
-) -> DataFrame:
-    """Rows (group, p, n, value) with the exact interpolated quantile of the
-    non-null values of each group."""
-    vals = df.select(group, value).where(F.col(value).isNotNull())
-    splits = _split_points(vals, value, buckets)
-    bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="bucket", handleInvalid="keep").transform(vals)
-    bucketed = bucketed.withColumn("bucket", F.col("bucket").cast("int"))
 
-    counts = bucketed.groupBy(group, "bucket").agg(F.count(F.lit(1)).alias("cnt"))
-    w = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    cum = counts.withColumn("before", F.coalesce(F.sum("cnt").over(w), F.lit(0))).withColumn(
-        "n", F.sum("cnt").over(Window.partitionBy(group))
-    )
+def _at_ranks(values: DataFrame, group: str, value: str, ranks: dict[Any, set[int]], buckets: int) -> dict[tuple[Any, int], float]:
+    """The value at each of the wanted ranks (from 0) of each group."""
+    found: dict[tuple[Any, int], float] = {}
+    open_ = {(g, rank): ((g, -math.inf, math.inf), 0) for g, wanted in ranks.items() for rank in wanted}
+    while open_:
+        counts = _counts(values, group, value, {within for within, _ in open_.values()}, buckets)
+        for (g, rank), ((_, low, high), before) in list(open_.items()):
+            for start, end, count in counts[g]:
+                if low <= start and end <= high:
+                    if rank < before + count:
+                        break
+                    before += count
+            if end == math.nextafter(start, math.inf):
+                found[g, rank] = start
+                del open_[g, rank]
+            else:
+                open_[g, rank] = (g, start, end), before
+    return found
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], buckets: int = 1000) -> DataFrame:
+    """Rows (group, p, n, value) with the exact interpolated quantile of the
+    non-null values of each group.  ``df`` is read several times."""
+    held = df.select(group, F.col(value).cast("double").alias(value)).where(F.col(value).isNotNull())
+    # Edges are finite, and -0.0 is 0.0.
+    finite = F.when(F.col(value) == 0, 0.0).otherwise(F.greatest(F.least(F.col(value), F.lit(LARGEST)), F.lit(-LARGEST)))
+    numbers = held.where(~F.isnan(value)).withColumn(value, finite)
+    sizes = {row[0]: (row["n"], row["numbers"]) for row in held.groupBy(group).agg(F.count("*").alias("n"), F.count_if(~F.isnan(value)).alias("numbers")).collect()}
+    places = {(g, p): (p * (n - 1), count) for g, (n, count) in sizes.items() for p in map(float, probs)}
+    ranks: dict[Any, set[int]] = {}
+    for (g, _), (place, count) in places.items():
+        ranks.setdefault(g, set()).update(rank for rank in (math.floor(place), math.ceil(place)) if rank < count)
+    found = _at_ranks(numbers, group, value, {g: wanted for g, wanted in ranks.items() if wanted}, buckets)
 
-    p_arr = F.array(*[F.lit(float(p)) for p in probs])
-    wanted = cum.select(group, "n").distinct().select(group, "n", F.explode(p_arr).alias("p"))
-    wanted = wanted.withColumn("pos", F.col("p") * (F.col("n") - 1))
-    ranks = wanted.select(
-        group,
-        "p",
-        "n",
-        "pos",
-        F.explode(F.array_distinct(F.array(F.floor("pos"), F.ceil("pos")))).alias("rank"),
-    ).withColumn("rank", F.col("rank").cast("long"))
-    located = ranks.join(cum.select(group, "bucket", "before", "cnt"), group).where(
-        (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("cnt"))
-    )
-    targets = located.select(group, "bucket", "before").distinct()
+    def at(g: Any, rank: int) -> float:
+        x = found.get((g, rank), math.nan)
+        return math.copysign(math.inf, x) if abs(x) == LARGEST else x
 
-    in_targets = bucketed.join(F.broadcast(targets), [group, "bucket"], "left_semi")
-    vc = in_targets.groupBy(group, "bucket", value).agg(F.count(F.lit(1)).alias("k"))
-    wv = Window.partitionBy(group, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = vc.withColumn("upto", F.sum("k").over(wv)).join(targets, [group, "bucket"])
-    ranked = ranked.select(
-        group,
-        "bucket",
-        value,
-        (F.col("before") + F.col("upto") - F.col("k")).alias("first_rank"),
-        (F.col("before") + F.col("upto")).alias("end_rank"),
-    )
-    picked = located.join(ranked, [group, "bucket"]).where(
-        (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
-    )
-    order_stats = picked.groupBy(group, "p", "n", "pos").agg(
-        F.min_by(value, "rank").alias("lo"), F.max_by(value, "rank").alias("hi")
-    )
-    frac = F.col("pos") - F.floor("pos")
-    q = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(F.col("lo") + (F.col("hi") - F.col("lo")) * frac)
-    return order_stats.select(group, "p", "n", q.alias("value"))
+    rows = []
+    for (g, p), (place, _) in places.items():
+        low, high = at(g, math.floor(place)), at(g, math.ceil(place))
+        rows.append((g, p, sizes[g][0], low if low == high else low + (high - low) * (place - math.floor(place))))
+    schema = T.StructType([df.schema[group], T.StructField("p", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("value", T.DoubleType())])
+    return df.sparkSession.createDataFrame(rows, schema)

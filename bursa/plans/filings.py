@@ -10,7 +10,7 @@ from bursa import schemas
 from bursa.operators import filing_history, filings, prices, profiling
 from bursa.sources import sinks
 from bursa.sources.tables import read, read_table
-from bursa.sources.workspace import path_exists, run_dir
+from bursa.sources.workspace import path_exists, run_dir, written
 
 
 def _filings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,17 +59,18 @@ def run_filing_documents_enrich(spark: SparkSession, tables_dir: str, store: str
 def upsert_latest_filings(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Upsert raw filings into the current-filings table, partitioned by the
     reporting period: only the periods the batch touches are read, merged
-    (latest loaded wins) and rewritten."""
+    (latest loaded wins) and rewritten.  Filings without a period share a folder."""
     part = "period"
-    incoming = filings.latest_filings(batch).withColumn(part, F.col("CurrentPeriodEndDate"))
+    period = F.nullif("CurrentPeriodEndDate", F.lit(""))  # an empty partition value is read back as null
+    incoming = filings.latest_filings(batch).withColumn(part, period)
     merged_input = incoming
     table_schema = T.StructType(list(schemas.FILINGS.fields) + [T.StructField(part, T.StringType())])
     sinks.finish_replacement(spark, table, table_schema, [part])
     if path_exists(spark, table):
-        touched = incoming.select(part).distinct()
-        current = read(spark, table, table_schema).join(touched, part, "left_semi")
+        touched, current = incoming.select(part).distinct(), read(spark, table, table_schema)
+        current = current.join(touched, current[part].eqNullSafe(touched[part]), "left_semi")
         merged_input = current.unionByName(incoming)
-    merged = filings.latest_filings(merged_input.drop(part)).withColumn(part, F.col("CurrentPeriodEndDate"))
+    merged = filings.latest_filings(merged_input.drop(part)).withColumn(part, period)
     sinks.replace_safely(merged, table, table_schema, [part])
 
 
@@ -130,7 +131,9 @@ def run_ratio_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_margin_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.box_stats(enriched_filings(spark, tables_dir))
+    """Box-plot statistics of the profit margin per profit label."""
+    margins = enriched_filings(spark, tables_dir).select("IsProfitable", "ProfitMargin").where("ProfitMargin is not null")
+    return profiling.box_stats(written(margins, "profit_margins"))
 
 
 def run_margin_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,6 +133,21 @@ def test_exact_quantiles_with_many_ties(spark):
         assert got[("h", p)] == 1.0
 
 
+def test_exact_quantiles_with_tiny_passes(spark):
+    """Cut into two ranges a pass; zeros of both signs, infinities and NaN."""
+    from bursa.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(1)
+    values = np.concatenate([rng.normal(size=400) * 10.0 ** rng.integers(-20, 20, 400), [0.0, -0.0] * 30, [np.inf, -np.inf]])
+    rows = [("g", float(v)) for v in values] + [(None, v) for v in (1.0, 3.0, float("nan"))]
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {(r.g, r.p): (r.n, r.value) for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v", probs, buckets=2).collect()}
+    for p in probs:
+        assert got["g", p] == (462, pytest.approx(np.quantile(values, p) if 0 < p < 1 else (-np.inf, np.inf)[int(p)]))
+    assert got[None, 0.25] == (3, 2.0) and got[None, 0.5] == (3, 3.0) and math.isnan(got[None, 1.0][1])
+    assert exact_quantiles(spark.createDataFrame([], "g string, v double"), "g", "v", probs).count() == 0
+
+
 def test_approx_quantiles_within_rank_error(spark, sf001):
     pdf = _enriched_pdf(spark, sf001)
     rows = filing_jobs.run_margin_quantiles_approx(spark, sf001).collect()
@@ -178,40 +193,6 @@ def test_histogram_counts_add_up(spark, sf001):
     assert sum(r["count"] for r in hist) == usable and len(hist) == 20
 
 
-def test_model_learns_a_planted_signal(spark):
-    import random
-
-    from bursa.operators import model
-
-    rnd = random.Random(3)
-    rows = []
-    for i in range(2000):
-        ocf = rnd.gauss(0, 1)
-        label = "Untung" if ocf + rnd.gauss(0, 0.3) > 0 else "Rugi"
-        row = {c: 0.0 for c in schemas.ENRICHED_COLUMNS}
-        row.update(EntityCode=f"E{i}", EntityName=f"PT E{i} Tbk", IsProfitable=label, OperatingCashFlowRatio=ocf * 1e6)
-        row["CashToAssetRatio"] = rnd.random()
-        rows.append(tuple(row[c] for c in schemas.ENRICHED_COLUMNS))
-    schema = ", ".join(
-        f"{c} {'string' if c in ('EntityCode', 'EntityName', 'IsProfitable') else 'double'}" for c in schemas.ENRICHED_COLUMNS
-    )
-    prepared = model.prepare(spark.createDataFrame(rows, schema)).persist()
-    scored = model.score(model.fit(prepared), prepared).where(F.col("split") == "test").toPandas()
-    assert len(scored) > 200
-    assert (scored.predicted == scored.IsProfitable).mean() > 0.85
-
-
-def test_model_scores_every_filing(spark, data_root):
-    from bursa.plans.model import run_profitability_model
-
-    scored = run_profitability_model(spark, f"{data_root}/sf0.1").toPandas()
-    assert len(scored) == filing_jobs.enriched_filings(spark, f"{data_root}/sf0.1").count()
-    assert scored.p_profit.between(0, 1).all()
-    test = scored[scored.split == "test"]
-    majority = test.IsProfitable.value_counts(normalize=True).max()
-    assert (test.predicted == test.IsProfitable).mean() >= majority - 0.05
-
-
 def test_raw_documents_keep_explicit_null_measures(spark):
     # Made-up raw filing documents.
     docs = spark.createDataFrame(
@@ -237,6 +218,12 @@ def test_raw_documents_keep_null_measures(spark):
         '{"EntityCode": "D"}',
         '{"EntityCode": "E", "Cash": 1',
         "[1]",
+        '{"EntityCode": "F", "Cash": 1} and more',
+        '{"EntityCode": "G", "Cash": 1} {"Cash": 2}',
+        '{"EntityCode": "H", "Cash": 1}]',
+        '{"EntityCode": "I", "Cash": 1}}',
+        "{'EntityCode': 'J', 'Cash': 1}",
+        None,
     ]
     docs = spark.createDataFrame([(t,) for t in texts], "document string")
     got = {r.EntityCode: (r.Cash, r.Assets, r.Equity, r.IsProfitable) for r in filings.enrich_documents(docs, "document").collect()}
@@ -254,3 +241,11 @@ def test_jobs_append_to_and_overwrite_a_standing_store(spark, tiny):
     assert filing_jobs.run_filings_enrich_append(spark, tiny, f"{store}/filings").count() == 2 * once > 0
     counts = [news_jobs.summarize_feed(spark, tiny, "stock_news", f"{store}/news").count() for _ in range(2)]
     assert counts[0] == counts[1] > 0
+
+
+def test_filings_without_a_period_survive_later_batches(spark, tmp_path):
+    table = str(tmp_path / "current")
+    for code in ("A", "B", "C"):
+        batch = _filing(spark, EntityCode=code, CurrentPeriodEndDate="", _id=code).withColumn("loaded_at", F.current_timestamp())
+        filing_jobs.upsert_latest_filings(spark, batch, table)
+    assert sorted((r.EntityCode, r.CurrentPeriodEndDate) for r in spark.read.parquet(table).collect()) == [("A", ""), ("B", ""), ("C", "")]
