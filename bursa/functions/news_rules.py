@@ -70,7 +70,13 @@ def _amount_before(rest: str) -> str:
 
 
 COMPANY_FROM_TITLE = CI + rf"^([A-Z]{{2,5}}):{WS}*(.*?)(?:{WS}+CATAT|,{WS}|PADA|RAIH|MENCATAT|Tbk|MERAIH|$)"
-COMPANY_FROM_BODY = CS + rf"PT{WS}+[A-Za-z\s\x{{1c}}-\x{{1f}}]+?(?:Tbk\.?|,|\(|\.)"
+# A mention is 'PT', white space, letters or white space and one of the ends.  It lies within a run of
+# letters and white space and its end, and if the run's first 'PT' has no end, no later one has.
+_IN_NAME = r"A-Za-z\s\x{1c}-\x{1f}"
+_NAME_END = r"(?:Tbk\.?|,|\(|\.)"
+COMPANY_FROM_BODY = CS + (
+    rf"(?<![{_IN_NAME}])(?>[{_IN_NAME}]*?(?=PT{WS}))(PT(?:{WS}++[{_IN_NAME}]+?{_NAME_END}|{WS}{WS}++{_NAME_END}))"
+)
 SPEAKER_RULES = (
     CS + rf"(?:menurut|kata|ujar|ungkap|jelas|tutur|sebut|papar|nyata|terang){WS}+{PERSON}",
     CS + rf"{PERSON}(?:,| selaku| sebagai)?{WS}+(?:Direktur|Presiden|CEO|CFO|Manajer|Ketua)",
@@ -111,10 +117,6 @@ def _group(text: Column, pattern: str, idx: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, idx), F.lit(""))
 
 
-def _whole(text: Column, pattern: str) -> Column:
-    return F.regexp_substr(text, F.lit(pattern))
-
-
 def company(title: Column, body: Column) -> Column:
     """'Name (CODE)' from a 'CODE: name ...' headline, else the first 'PT ...'
     mention of the body, else the fixed default."""
@@ -124,7 +126,7 @@ def company(title: Column, body: Column) -> Column:
     from_title = F.concat(name, F.lit(" ("), code, F.lit(")"))
     return (
         F.when(F.regexp_like(t, F.lit(COMPANY_FROM_TITLE)), from_title)
-        .otherwise(F.coalesce(strip_ws(_whole(b, COMPANY_FROM_BODY)), F.lit(NO_COMPANY)))
+        .otherwise(F.coalesce(strip_ws(_group(b, COMPANY_FROM_BODY)), F.lit(NO_COMPANY)))
     )
 
 

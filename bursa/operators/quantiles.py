@@ -5,7 +5,7 @@ buffer.  Here the values at the wanted ranks are closed in on instead: approxima
 quantiles cut the value line into ranges, exact counts say which range holds each
 rank, and the ranges found are cut again until each is a single value.  A cut
 value is a range of its own, so every pass removes one at least, and common values
-are found at once.  Each pass divides the rows left by about ``buckets``: four of
+are found at once.  Each pass divides the rows left by about ``buckets``: five of
 them suffice for 10^11 values.  What comes to the driver are counts per group and
 range, whatever the number of rows.
 
@@ -66,7 +66,7 @@ def _at_ranks(values: DataFrame, group: str, value: str, ranks: dict[Any, set[in
     return found
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], buckets: int = 1000) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], buckets: int = 200) -> DataFrame:
     """Rows (group, p, n, value) with the exact interpolated quantile of the
     non-null values of each group.  ``df`` is read several times."""
     held = df.select(group, F.col(value).cast("double").alias(value)).where(F.col(value).isNotNull())

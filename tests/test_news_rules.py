@@ -147,3 +147,18 @@ def test_place_of_many_words(spark):
     words = " ".join(["Kota"] * 10_000)
     row = spark.createDataFrame([(f"Rapat di {words}.",)], "b string").select(rules.where(F.col("b"))).first()
     assert row[0] == words
+
+
+def test_company_in_a_soup_of_names_matches_reference(spark):
+    rnd = random.Random(11)
+    parts = ["PT", "PT ", "PT  ", "APT ", "Tbk", "Tbk.", ",", "(", ".", " ", "\n", "\x1c", " ", "Maju", "Jaya ", "1", "é", "pT "]
+    rows = [("Judul", "".join(rnd.choice(parts) for _ in range(rnd.randint(1, 14))), "2024-01-01") for _ in range(4000)]
+    _assert_same(_summaries(spark, rows))
+
+
+@pytest.mark.parametrize("words", ["PT Maju ", "PT ", "PT" + " " * 50, "PT" + " " * 50_000])
+def test_company_in_a_long_body_without_punctuation_takes_little_time(spark, words):
+    body = words * (50_000 // len(words)) + "1"
+    start = time.time()
+    row = spark.createDataFrame([("Judul", body)], "t string, b string").select(rules.company(F.col("t"), F.col("b"))).first()
+    assert time.time() - start < 4 and row[0] == rules.NO_COMPANY
