@@ -10,7 +10,8 @@ name, their relation to other mentions.
 
 Checks then look for surrogates that two entities share or that are themselves
 entities of the corpus.  All but one of them draw again until none is left, so
-distinct entities stay distinct.
+distinct entities stay distinct.  There is more to choose from with each further
+draw, at last by longer surrogates, so this ends however many entities there are.
 
 Null and empty texts are returned as they are.  Equal rows get equal texts.
 Other columns aren't changed.  An empty table gives no rows.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bursa.llm.tables import written
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 IP = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 TOKEN = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{28,128}(?![\p{L}\p{N}])"
 CARD = r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\w]|\.\d)"
@@ -34,6 +35,9 @@ FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Mme|Señora|Sra\.|госпожа|κυρ
 NAME = rf"(?<!\p{{L}})(?:{MALE}|{FEMALE}) \p{{Lu}}[\p{{L}}'-]{{1,40}}(?: \p{{Lu}}[\p{{L}}'-]{{1,40}})?(?!\p{{L}})"
 ENTITY = "|".join((EMAIL, TOKEN, CARD, IP, PHONE, NAME))
 
+#: Draws before surrogates grow longer than what they stand for.
+FORMATTED_DRAWS = 6
+
 #: Syllables that surrogate names are made of, and endings of given names: male, female.
 SYLLABLES = {
     "latin": ("ba be bi bo da de di do fa fe ga go ka ke ki ko la le li lo ma me mi mo na ne ni no ra re ri ro".split(), ("n", "na")),
@@ -56,13 +60,15 @@ def _kind(match: Column) -> Column:
 
 def _parts(match: Column) -> Column:
     """The entities of a match: the match itself, or each name after the title.
-    A name in capitals is the same entity as in its usual form."""
+    A name in capitals is the same entity as in its usual form, and so is an
+    e-mail address."""
     kind, words = _kind(match), F.split(match, " ")
     names = F.transform(
         F.slice(words, F.lit(2), F.size(words)),
         lambda w, i: F.struct(F.when(i == F.size(words) - 2, F.lit("family")).otherwise(kind).alias("kind"), F.initcap(w).alias("entity"), (w == F.upper(w)).alias("capitals")),
     )
-    whole = F.array(F.struct(kind.alias("kind"), match.alias("entity"), F.lit(False).alias("capitals")))
+    entity = F.when(kind == "email", F.lower(match)).otherwise(match)
+    whole = F.array(F.struct(kind.alias("kind"), entity.alias("entity"), F.lit(False).alias("capitals")))
     return F.when(kind.isin("man", "woman"), names).otherwise(whole)
 
 
@@ -95,7 +101,9 @@ def _surrogate(secret: str) -> Column:
     email = F.concat(
         shaped(F.substring_index(entity, "@", 1)), F.lit("@mail"), number(40, 1000).cast("string"), F.lit(".example."), F.substring_index(entity, ".", -1)
     )
-    octets = F.array_join(F.array(F.lit("10"), *[(number(i, 254) + 1).cast("string") for i in (0, 2, 4)]), ".")
+    # The private network first, then reserved ones, then all.
+    network = F.when(F.col("attempt") < 2, 10).when(F.col("attempt") < 5, number(8, 15) + 240).otherwise(number(8, 254) + 1)
+    octets = F.array_join(F.array(network.cast("string"), *[(number(i, 254) + 1).cast("string") for i in (0, 2, 4)]), ".")
 
     def name(script: str) -> Column:
         syllables, (male, female) = SYLLABLES[script]
@@ -106,14 +114,17 @@ def _surrogate(secret: str) -> Column:
         return F.initcap(F.concat(stem, ending))
 
     names = F.when(entity.rlike(r"\p{IsCyrillic}"), name("cyrillic")).when(entity.rlike(r"\p{IsGreek}"), name("greek")).otherwise(name("latin"))
-    return (
-        F.when(F.col("kind") == "email", email)
-        .when(F.col("kind") == "ip", octets)
-        .when(F.col("kind") == "token", shaped(entity, 6))
-        .when(F.col("kind") == "card", F.concat(F.substring(entity, 1, 1), shaped(F.substr(entity, F.lit(2)))))
-        .when(F.col("kind") == "phone", F.concat(country, shaped(F.substr(entity, F.length(country) + 1))))
+    digits = F.transform(F.sequence(F.lit(1), F.greatest(F.col("attempt") - FORMATTED_DRAWS, F.lit(1))), lambda i: number(i + 20, 10).cast("string"))
+    longer = F.when(F.col("attempt") > FORMATTED_DRAWS, F.array_join(digits, "")).otherwise("")
+    of_kind = (
+        F.when(F.col("kind") == "email", F.concat(longer, email))
+        .when(F.col("kind") == "ip", F.concat(octets, longer))
+        .when(F.col("kind") == "token", F.concat(shaped(entity, 6), longer))
+        .when(F.col("kind") == "card", F.concat(F.substring(entity, 1, 1), shaped(F.substr(entity, F.lit(2))), longer))
+        .when(F.col("kind") == "phone", F.concat(country, shaped(F.substr(entity, F.length(country) + 1)), longer))
         .otherwise(names)
     )
+    return of_kind
 
 
 def draw_surrogates(entities: DataFrame, secret: str) -> DataFrame:
