@@ -3,11 +3,13 @@
 A text becomes the sequence of its runs of five words, each labelled with how
 often it has occurred before.  A sketch takes the few labelled runs with the
 smallest hashes and keeps them in the order of the text, so texts share it when
-they share content in the same order.  Texts with an equal sketch are sorted by
-the rest of their smallest hashes, and each is compared with a few before it.
-Each is compared with the most central ones, too: those whose sketches the most
-texts share, so the least edited of a family of copies.  A group of n copies
-costs a few times n comparisons, and the links of all sketches hold it together.
+they share content in the same order.
+
+First each text is compared with one other: the most central text of its most
+common sketch, the one whose sketches the most texts share, so the least edited
+of a family of copies.  That joins most of a family with one comparison a text.
+From then on only texts of different groups are compared: pair by pair where a
+few texts have an equal sketch, and through an index where many have.
 
 Where texts with an equal sketch are still in different groups after that, every
 pair from two groups is looked at: an index of their runs counts what two texts
@@ -47,10 +49,10 @@ WORDS, LEAST = 5, 0.8
 #: sketch with a probability of about 0.8 ** 3, and so one of 14 almost surely.
 SKETCHES, KEPT = 14, 3
 #: Pairs that agree in fewer smallest hashes aren't aligned; at a similarity of
-#: 0.8 fewer than one pair in two thousand has so few.
-AGREEING = 6
-#: Rows before it that a text is compared with, and central ones of its sketch.
-BEFORE, CENTRAL = 4, 8
+#: 0.8 fewer than one pair in two hundred thousand has so few.
+AGREEING = 4
+#: Texts with an equal sketch that are compared pair by pair, if there are no more.
+SMALL = 5
 #: Texts in a part of a large set with an equal sketch.
 PART = 1000
 #: Widest shift of a matching run, as a share of the longer text.
@@ -134,21 +136,21 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _neighbours(first: int, before: int):
     """Pairs of each row with the ``first`` ones of its sketch and with those
-    ``before`` it."""
+    ``before`` it, unless they are in one group."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, firsts, last = None, [], deque(maxlen=before)
         for batch in batches:
             for lo in range(0, batch.num_rows, 2000):
                 pairs = []
-                for sketch, value, ident, least in zip(*(c.to_pylist() for c in batch.slice(lo, 2000).columns)):
+                for sketch, value, ident, least, group in zip(*(c.to_pylist() for c in batch.slice(lo, 2000).columns)):
                     if key != (sketch, value):
                         key, firsts = (sketch, value), []
                         last.clear()
-                    for other, hashes in (*firsts, *last):
-                        if other != ident and sum(map(int.__eq__, hashes, least)) >= AGREEING:
+                    for other, hashes, joined in (*firsts, *last):
+                        if joined != group and sum(map(int.__eq__, hashes, least)) >= AGREEING:
                             pairs.append((min(ident, other), max(ident, other)))
-                    (firsts if len(firsts) < first else last).append((ident, least))
+                    (firsts if len(firsts) < first else last).append((ident, least, group))
                 pairs = list(dict.fromkeys(pairs))
                 yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
@@ -201,10 +203,22 @@ def _joined(least: float):
     return join
 
 
+def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose texts are similar."""
+    one, other = texts.toDF("a", "one"), texts.toDF("b", "other")
+    compared = pairs.hint("merge").join(one, "a").hint("merge").join(other, "b").select("a", "b", "one", "other")
+    return written(compared.mapInArrow(_verified(least), "a long, b long"), "links")
+
+
+def _grouped(held: DataFrame, links: DataFrame) -> DataFrame:
+    """``held`` with each text's ``component``, its group by ``links``."""
+    joined = held.drop("component").join(connected_components(links), "id", "left")
+    return joined.withColumn("component", F.coalesce("component", "id"))
+
+
 def _links_between(held: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links between groups of ``links`` that share a sketch."""
-    large = held.where(F.col("sharing") > BEFORE + 1).select("sketch", "value", "id", "sharing")
-    large = large.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    large = _grouped(held.where(F.col("sharing") > SMALL).select("sketch", "value", "id", "sharing"), links)
     large = written(large, "large_sketches")
     mixed = large.groupBy("sketch", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     parts = F.ceil(F.col("sharing") / PART).cast("int")
@@ -212,7 +226,7 @@ def _links_between(held: DataFrame, links: DataFrame, texts: DataFrame, least: f
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 or part != other")
     dealt = dealt.select("sketch", "value", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "id", "component")
-    return dealt.join(texts, "id").groupBy("sketch", "value", "one", "two").applyInArrow(_joined(least), "a long, b long")
+    return dealt.hint("merge").join(texts, "id").groupBy("sketch", "value", "one", "two").applyInArrow(_joined(least), "a long, b long")
 
 
 def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST) -> DataFrame:
@@ -222,7 +236,7 @@ def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     usable = texts.where("id is not null and text is not null")
     found = written(usable.mapInArrow(_sketched, "id long, digest binary, whole array<long>, least array<int>"), "sketches")
     firsts = written(found.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct_texts")
-    distinct = written(found.join(firsts.select("digest", F.col("first").alias("id")), ["digest", "id"]).dropDuplicates(["digest"]), "sketched_texts")
+    distinct = written(found.join(firsts.select("digest", F.col("first").alias("id")), ["digest", "id"]).dropDuplicates(["digest"]), "distinct_sketches")
     rows = distinct.select("digest", F.posexplode("whole").alias("sketch", "value"))
     shared = written(rows.groupBy("sketch", "value").agg(F.count("*").alias("sharing")).where("sharing > 1"), "shared_sketches")
     # Each sketch sorts by the hashes after its own first, so a text meets others in each.
@@ -230,19 +244,23 @@ def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     held = rows.join(shared, ["sketch", "value"]).join(distinct.select("digest", "id", "least"), "digest")
     held = held.withColumn("central", F.sum("sharing").over(Window.partitionBy("digest")))
     held = written(held.select("sketch", "value", "id", turned.alias("least"), "sharing", "central"), "held_sketches")
-    columns = ("sketch", "value", "id", "least")
-    alike = held.select(*columns).repartitionByRange("sketch", "value", "least", "id").sortWithinPartitions("sketch", "value", "least", "id")
-    # Small groups are compared in full by now.  Large ones are spread by id, so each part has central texts.
-    spread = held.where(F.col("sharing") > BEFORE + 1).repartitionByRange("sketch", "value", F.xxhash64("id"))
-    central = spread.sortWithinPartitions("sketch", "value", F.desc("central"), "id").select(*columns)
-    pairs = alike.mapInArrow(_neighbours(0, BEFORE), "a long, b long").union(central.mapInArrow(_neighbours(CENTRAL, 0), "a long, b long"))
-    pairs = written(pairs.distinct(), "candidates")
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate_ids")
-    kept = written(usable.join(wanted, "id", "left_semi"), "candidate_texts")
-    one, other = kept.toDF("a", "one"), kept.toDF("b", "other")
-    compared = pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other")
-    links = written(compared.mapInArrow(_verified(least), "a long, b long"), "links")
-    links = links.unionByName(_links_between(held, links, usable, least))
+    # Texts and sketches grow alike, so they are merged at every size and never broadcast.
+    wanted = held.select("id").distinct().hint("merge")
+    kept = written(usable.join(wanted, "id", "left_semi"), "sketched_texts")
+
+    columns = ("sketch", "value", "id", "least", "component")
+    commonest = Window.partitionBy("id").orderBy(F.desc("sharing"), "sketch")
+    once = held.withColumn("turn", F.row_number().over(commonest)).where("turn = 1").withColumn("component", F.col("id"))
+    # Large sets are spread by id, so each part has a central text.
+    once = once.repartitionByRange("sketch", "value", F.xxhash64("id")).sortWithinPartitions("sketch", "value", F.desc("central"), "id")
+    pairs = once.select(*columns).mapInArrow(_neighbours(1, 0), "a long, b long")
+    links = _similar(written(pairs, "first_candidates"), kept, least)
+
+    small = _grouped(held.where(F.col("sharing") <= SMALL), links).select(*columns)
+    small = small.repartitionByRange("sketch", "value").sortWithinPartitions("sketch", "value", "id")
+    pairs = written(small.mapInArrow(_neighbours(0, SMALL - 1), "a long, b long").distinct(), "candidates")
+    links = written(links.unionByName(_similar(pairs, kept, least)), "links")
+    links = links.unionByName(_links_between(held, links, kept, least))
     copies = found.select("digest", "id").join(firsts.where("copies > 1"), "digest").select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(links.unionByName(copies))
     return texts.select("id").join(groups, "id", "left").select(

@@ -31,8 +31,7 @@ def test_groups_of_near_texts(spark):
 
 def test_no_link_is_lost_in_a_large_family(spark, monkeypatch):
     # The first comparisons reach one text each, and the family is dealt to parts: every similar pair is still found.
-    monkeypatch.setattr(near_texts, "BEFORE", 1)
-    monkeypatch.setattr(near_texts, "CENTRAL", 1)
+    monkeypatch.setattr(near_texts, "SMALL", 2)
     monkeypatch.setattr(near_texts, "PART", 40, raising=False)
     rng = np.random.default_rng(11)
     base, rows = _words(rng, 300), []
@@ -109,6 +108,22 @@ def test_distinct_entities_stay_distinct(spark):
     assert drawn.select("surrogate").distinct().count() == 20_000
 
 
+def test_more_entities_than_surrogates_of_their_format(spark):
+    # Made-up addresses and numbers: all of one letter or few digits.
+    letters = spark.range(30_000).selectExpr("'email' as kind", "concat('a@b', id, '.com') as entity")
+    phones = spark.range(1_000).selectExpr("'phone' as kind", "concat('+1 ', lpad(id, 3, '0')) as entity")
+    drawn = surrogates.draw_surrogates(letters.union(phones), "key")
+    assert drawn.select("surrogate").distinct().count() == 31_000
+
+
+def test_addresses_with_very_many_labels(spark):
+    # A made-up address, also in capitals.
+    address = "me@" + ".".join(["x1"] * 10_000)
+    docs = spark.createDataFrame([(1, f"to {address} now"), (2, f"to {address.upper()} now")], DOCS)
+    first, second = (r.text for r in surrogates.replace_entities(docs, "key").orderBy("doc_id").collect())
+    assert first == second and first.startswith("to ") and "x1.x1" not in first
+
+
 def test_quotes_link_messages(spark):
     # A made-up thread: 2 answers 1, 3 answers 2, 4 answers 1, 5 quotes nobody.
     rows = [
