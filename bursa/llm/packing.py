@@ -24,17 +24,19 @@ sequences.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from bursa.llm.tables import row_hash, written
+from bursa.llm.token_counts import byte_letters, is_plain
 
 WINDOW = 2048
 STEP = 8
@@ -44,63 +46,42 @@ BUCKET_ROWS = 5_000
 STRETCH_ROWS, LEAST_ROWS, STRETCHES = 10_000, 1_000, 16
 #: How often pieces of a stretch change seats.
 ROUNDS = 5
+#: How a byte-level tokenizer splits a text before it merges pairs.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-#: Words kept with their ids per Python process, and the longest of them.
-KNOWN_WORDS, KNOWN_CHARS = 1_000_000, 64
-#: White space that joins its neighbours in one token: such a text is encoded whole.
-JOINED_SPACE = re.compile(r"\s\s|[^\S \n]")
-
-
-class _Words(dict):
-    """Ids of words that follow ``lead``, as bytes."""
-
-    def __init__(self, encode: Callable[[str], bytes], lead: str):
-        self._encode, self._lead = encode, lead
-        self._marks = {mark: encode(mark) for mark in ".,"}
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():  # a token of its own after a letter
-            return self[word[:-1]] + self._marks[word[-1]]
-        ids = self._encode(self._lead + word)
-        if len(word) <= KNOWN_CHARS:
-            self[word] = ids
-        return ids
-
-
-class WordTokenizer:
-    """A byte-level tokenizer that remembers words.  Its tokens never span the
-    start of a word, so a text's ids are those of its words in turn."""
+class Encoder:
+    """The tokenizer that a file defines.  Special strings in a text are special
+    tokens.  A plain byte-level one is run by a library that gives the same ids
+    in a third of the time, save for texts it refuses, such as a million
+    blanks in a row."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._by_word = json.loads(definition)["normalizer"] is None and type(self._tokenizer.pre_tokenizer).__name__ == "ByteLevel"
-        self._first, self._later = _Words(self._whole, ""), _Words(self._whole, " ")
-        self._line_feed = self._whole("\n")
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self._tokenizer, self._fast = Tokenizer.from_str(definition), None
+        parsed = json.loads(definition)
+        if is_plain(parsed):
+            ids = parsed["model"]["vocab"]
+            merged = [ids[(pair if isinstance(pair, str) else "".join(pair)).replace(" ", "")] for pair in parsed["model"]["merges"]]
+            if merged == sorted(merged):  # an id tells when its pair is merged
+                bytes_of = {ord(letter): byte for byte, letter in byte_letters().items()}
+                ranks = {token.translate(bytes_of).encode("latin-1"): number for token, number in ids.items()}
+                specials = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+                ranks = {token: number for token, number in ranks.items() if number not in specials.values()}
+                self._fast = tiktoken.Encoding("plain", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=specials)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if not self._by_word or JOINED_SPACE.search(text):
-            return self._whole(text)
-        if len(self._first) + len(self._later) > KNOWN_WORDS:
-            self._first.clear()
-            self._later.clear()
-        lines = []
-        for line in text.split("\n"):
-            first, *later = line.split(" ")
-            lines.append((self._first[first] if first else b"") + b"".join(map(self._later.__getitem__, later)))
-        return self._line_feed.join(lines)
+        if self._fast:
+            try:
+                return self._fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+            except ValueError:
+                pass
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> WordTokenizer:
-    return WordTokenizer(definition)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
 def cut_documents(
@@ -125,13 +106,13 @@ def cut_documents(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        encoder = _encoder(definition)
         for batch in batches:
             for lo in range(0, batch.num_rows, 256):
                 part = batch.slice(lo, 256)
                 rows, starts, lengths, totals, ids = [], [], [], [], []
                 for row, text in enumerate(part.column(1)):
-                    tokens = tokenizer.encode(text.as_py() or "") + end_id.to_bytes(4, "little")
+                    tokens = encoder.encode(text.as_py() or "") + end_id.to_bytes(4, "little")
                     for start in range(0, len(tokens), 4 * window):
                         piece = tokens[start : start + 4 * window]
                         rows.append(row)

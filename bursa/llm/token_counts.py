@@ -118,16 +118,23 @@ def _counter(merges: str, specials: tuple[str, ...]) -> TokenCounter:
     return TokenCounter(merges, specials)
 
 
+def is_plain(definition: dict) -> bool:
+    """Whether a tokenizer's file defines nothing beyond byte-level pair merging
+    and special strings."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    by_bytes = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+    changed = definition["normalizer"] or model.get("ignore_merges") or model.get("dropout")
+    return bool(by_bytes and not changed and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in definition["added_tokens"]))
+
+
 def read_merges(tokenizer_file: str) -> tuple[str, tuple[str, ...]]:
     """The merges, one a line, and the special strings of a tokenizer's file."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = json.load(file)
-    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
-    if not plain or definition["normalizer"] or model.get("ignore_merges") or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
+    if not is_plain(definition):
         raise ValueError(f"{tokenizer_file} doesn't define a plain byte-level pair-merging tokenizer")
-    pairs = (pair if isinstance(pair, str) else " ".join(pair) for pair in model["merges"])
-    return "\n".join(pairs), tuple(token["content"] for token in added)
+    pairs = (pair if isinstance(pair, str) else " ".join(pair) for pair in definition["model"]["merges"])
+    return "\n".join(pairs), tuple(token["content"] for token in definition["added_tokens"])
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

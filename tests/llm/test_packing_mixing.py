@@ -35,12 +35,11 @@ def test_least_squares_solves_an_exact_system():
 
 
 def test_pieces_hold_the_tokens_of_their_documents(spark):
-    texts = {1: "One two, three.\nFour  five", 2: None, 3: "", 4: "wörter und\tmehr. " * 40, 5: "x" * 500, 6: " a <|endoftext|> b "}
+    texts = {1: "One two, three.\nFour  five", 2: None, 3: "", 4: "wörter und\tmehr. " * 40, 5: "x" * 500, 6: " a <|endoftext|> b ", 7: " " * 1_000_000}
     docs = spark.createDataFrame([(i, t, "s") for i, t in texts.items()] + [(1, texts[1], "s")], DOCS)
     pieces = packing.cut_documents(docs, jobs.default_tokenizer(), window=64)
     packed = packing.pack_pieces(pieces.withColumn("sequence_id", F.lit("mine")), window=64).collect()
     tokenizer = Tokenizer.from_file(jobs.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     for i, text in texts.items():
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         for p in (p for p in packed if p.doc_id == i):
