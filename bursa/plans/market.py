@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursa.functions.calendar import local_day
-from bursa.operators import market, news
+from bursa.operators import market, news, panel
 from bursa.sources.tables import read_table
 
 
@@ -37,3 +37,13 @@ def run_news_price_reaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     around = market.closes_around(events, read_table(spark, tables_dir, "price_bars"))
     closes = ("day_before", "close_before", "day_after", "close_after")
     return around.select("_id", "ticker", F.col("day").alias("article_day"), *closes, "ratio")
+
+
+def run_point_in_time_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end closes beside the newest filing known by then."""
+    return panel.point_in_time(read_table(spark, tables_dir, "price_bars"), read_table(spark, tables_dir, "filings"))
+
+
+def run_profit_label_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What monthly portfolios of profitable and of unprofitable issuers earned."""
+    return panel.label_portfolios(run_point_in_time_panel(spark, tables_dir))

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from bursa import schemas
 from bursa.functions import news_rules as rules
 from bursa.functions.articles import article_from_json, article_to_json
-from bursa.operators import news, prices
+from bursa.functions.calendar import local_day
+from bursa.operators import company_links, news, prices, topics
 from bursa.sources import sinks
 from bursa.sources.tables import read, read_table
 from bursa.sources.workspace import run_dir
@@ -118,3 +119,19 @@ def run_ticker_news_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     closes = prices.close_by_period(read_table(spark, tables_dir, "price_bars"), "monthly")
     closes = closes.withColumnRenamed("period", "month")
     return heads.join(closes, ["ticker", "month"], "left").select("ticker", "month", "articles", "avg_close")
+
+
+def _both_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stock, market = (_articles(spark, tables_dir, f"{feed}_news").withColumn("feed", F.lit(feed)) for feed in ("stock", "market"))
+    return stock.unionByName(market)
+
+
+def run_news_company_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listed companies that every article of both feeds names."""
+    return company_links.link_companies(_both_feeds(spark, tables_dir), read_table(spark, tables_dir, "filings"))
+
+
+def run_news_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topics that both feeds write about, and their share month by month."""
+    dated = _both_feeds(spark, tables_dir).withColumn("month", F.trunc(local_day("scraped_at"), "month"))
+    return topics.monthly_topics(dated)

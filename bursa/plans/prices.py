@@ -272,3 +272,10 @@ def run_late_bar_rollup_merge(spark: SparkSession, tables_dir: str, cutoff: dt.d
     merge_late_bars(spark, bars.where(F.col("ingested_at") >= F.lit(cutoff)), table, 1)
     state = current_months(read(spark, table, _month_state_schema()))
     return state.select("ticker", "Month", *prices.means_of_partials(state), (F.col("batch") > 0).alias("updated"))
+
+
+def run_series_store_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The landed series beside what a refresh as of ``as_of`` would save:
+    missing, surplus and wrong periods of every series."""
+    expected = prices.all_rollups(prices.select_price_history(_bars(spark, tables_dir), None, as_of))
+    return series.audit(read_table(spark, tables_dir, "stored_series"), expected)

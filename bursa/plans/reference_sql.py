@@ -4,7 +4,7 @@ with them."""
 
 from __future__ import annotations
 
-from bursa.schemas import MEASURES
+from bursa.schemas import AVG_COLUMNS, MEASURES
 
 _DAY = "CAST(timezone('Asia/Jakarta', \"Date\") AS DATE)"
 _MEANS = (
@@ -408,6 +408,85 @@ SELECT a.EntityCode, a.CurrentPeriodEndDate, a.margin, a.cash, a.margin - b.marg
 FROM r a LEFT JOIN r b ON b.EntityCode = a.EntityCode AND b.d = CAST(date_trunc('quarter', a.d) AS DATE) - 1
 """
 
+_PANEL = (
+    _ADJUSTED
+    + f""", months AS (
+  SELECT ticker, CAST(date_trunc('month', "day") AS DATE) AS m, arg_max(c, "day") AS close FROM closes GROUP BY 1, 2
+), docs AS (
+  SELECT EntityCode || '.JK' AS ticker, CurrentPeriodEndDate, _id, loaded_at, {_div(_PBT, _REV)} AS ProfitMargin,
+         {_div('"Cash"', '"Assets"')} AS CashToAssetRatio, CASE WHEN {_PBT} > 0 THEN 'Untung' ELSE 'Rugi' END AS IsProfitable
+  FROM (SELECT _id, loaded_at, EntityCode, CurrentPeriodEndDate, {", ".join(map(_clean, MEASURES))} FROM filings WHERE {_ANY})
+), known AS (
+  SELECT m.ticker, m.m, d.* EXCLUDE (ticker)
+  FROM months m JOIN docs d ON d.ticker = m.ticker AND CAST(timezone('Asia/Jakarta', d.loaded_at) AS DATE) < m.m + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m.ticker, m.m ORDER BY CurrentPeriodEndDate DESC NULLS LAST, loaded_at DESC, _id DESC) = 1
+), panel AS (
+  SELECT a.ticker, a.m AS "month", a.close, b.close / a.close AS growth, _id, CurrentPeriodEndDate, ProfitMargin, CashToAssetRatio, IsProfitable
+  FROM months a LEFT JOIN months b ON b.ticker = a.ticker AND b.m = a.m + INTERVAL 1 MONTH
+  LEFT JOIN known k ON k.ticker = a.ticker AND k.m = a.m
+)
+"""
+)
+
+POINT_IN_TIME_PANEL_SQL = _PANEL + "SELECT * FROM panel"
+
+PROFIT_LABEL_BACKTEST_SQL = (
+    _PANEL
+    + """, portfolios AS (
+  SELECT "month", IsProfitable, count(*) AS tickers, avg(growth) AS growth
+  FROM panel WHERE growth IS NOT NULL AND IsProfitable IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, product(growth) OVER (PARTITION BY IsProfitable ORDER BY "month") AS value FROM portfolios"""
+)
+
+_PERIODS = {"daily": _DAY, "monthly": f"date_trunc('month', {_DAY})", "yearly": f"date_trunc('year', {_DAY})"}
+_UNEQUAL = " OR ".join(
+    f"(s.{c} IS DISTINCT FROM e.{c} AND NOT coalesce(abs(s.{c} - e.{c}) <= 1e-9 * greatest(abs(s.{c}), abs(e.{c})) "
+    f"AND NOT isnan(s.{c}) AND NOT isnan(e.{c}), false))"
+    for c in AVG_COLUMNS
+)
+SERIES_STORE_AUDIT_SQL = (
+    _LATEST_ROWS
+    + ", expected AS ("
+    + " UNION ALL ".join(
+        f"""SELECT upper(ticker) AS ticker, '{name}' AS "interval", CAST({period} AS DATE) AS period, {_MEANS} FROM price_bars
+            WHERE {_DAY} > DATE '2019-12-30' AND {_DAY} <= DATE '2024-12-30' GROUP BY 1, 3"""
+        for name, period in _PERIODS.items()
+    )
+    + f"""), periods AS (
+  SELECT coalesce(s.ticker, e.ticker) AS ticker, coalesce(s."interval", e."interval") AS "interval", coalesce(s.period, e.period) AS period,
+         bool_or(s.period IS NOT NULL) AS h, bool_or(e.period IS NOT NULL) AS x,
+         bool_or(s.period IS NOT NULL AND e.period IS NOT NULL AND ({_UNEQUAL})) AS w
+  FROM (SELECT * FROM store WHERE period IS NOT NULL) s
+  FULL JOIN expected e ON e.ticker = s.ticker AND e."interval" = s."interval" AND e.period = s.period GROUP BY 1, 2, 3
+), counts AS (
+  SELECT ticker, "interval", count(*) FILTER (WHERE x) AS x, count(*) FILTER (WHERE h) AS h, count(*) FILTER (WHERE NOT h) AS missing,
+         count(*) FILTER (WHERE NOT x) AS surplus, count(*) FILTER (WHERE w) AS wrong
+  FROM periods GROUP BY 1, 2
+)
+SELECT coalesce(c.ticker, l.ticker), coalesce(c."interval", l."interval"), l.saved_at, coalesce(x, 0), coalesce(h, 0), coalesce(missing, 0),
+       coalesce(surplus, 0), coalesce(wrong, 0)
+FROM counts c FULL JOIN latest l ON l.ticker = c.ticker AND l."interval" = c."interval\""""
+)
+
+_WORDS = "' ' || trim(regexp_replace({0}, '[^A-Za-z0-9]+', ' ', 'g')) || ' '"
+NEWS_COMPANY_LINKS_SQL = f"""
+WITH articles AS (
+  SELECT 'stock' AS feed, * FROM stock_news UNION ALL SELECT 'market', * FROM market_news
+), texts AS (
+  SELECT feed, _id, coalesce(judul, '') AS title, {_WORDS.format("coalesce(judul, '')")} AS a, {_WORDS.format("coalesce(konten, '')")} AS b FROM articles
+), companies AS (
+  SELECT DISTINCT EntityCode, {_WORDS.format("EntityName")} AS name FROM filings WHERE regexp_full_match(EntityCode, '[A-Za-z]{{2,5}}')
+), found AS (
+  SELECT feed, _id, EntityCode,
+         bool_or(contains(a, ' ' || EntityCode || ' ') OR contains(b, ' ' || EntityCode || ' ')
+                 OR starts_with(lower(title), lower(EntityCode) || ':')) AS by_code,
+         coalesce(bool_or(trim(name) LIKE '% %' AND (contains(lower(a), lower(name)) OR contains(lower(b), lower(name)))), false) AS by_name
+  FROM texts, companies GROUP BY 1, 2, 3
+)
+SELECT * FROM found WHERE by_code OR by_name
+"""
+
 STATEMENTS: dict[str, str] = {
     "daily_rollup": DAILY_ROLLUP_SQL,
     "monthly_rollup": MONTHLY_ROLLUP_SQL,
@@ -450,4 +529,8 @@ STATEMENTS: dict[str, str] = {
     "series_store_compaction": SERIES_STORE_COMPACTION_SQL,
     "filing_restatements": FILING_RESTATEMENTS_SQL,
     "filings_period_trend": FILINGS_PERIOD_TREND_SQL,
+    "point_in_time_panel": POINT_IN_TIME_PANEL_SQL,
+    "profit_label_backtest": PROFIT_LABEL_BACKTEST_SQL,
+    "series_store_audit": SERIES_STORE_AUDIT_SQL,
+    "news_company_links": NEWS_COMPANY_LINKS_SQL,
 }

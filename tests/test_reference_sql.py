@@ -55,6 +55,10 @@ JOBS = {
     "series_store_compaction": price_jobs.run_series_store_compaction,
     "filing_restatements": filing_jobs.run_filing_restatements,
     "filings_period_trend": filing_jobs.run_filings_period_trend,
+    "point_in_time_panel": market_jobs.run_point_in_time_panel,
+    "profit_label_backtest": market_jobs.run_profit_label_backtest,
+    "series_store_audit": price_jobs.run_series_store_audit,
+    "news_company_links": news_jobs.run_news_company_links,
 }
 ORDERED = {"price_bars_preview", "open_close_chart_series"}
 LOOSE = {"ratio_correlation": 1e-6, "margin_box_stats": 1e-9}
