@@ -9,7 +9,9 @@ at least as dense as the page's body, but never beyond an ``article`` or
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
 and reader comments are recognised by their element, role or class and are
-neither counted nor returned.
+neither counted nor returned.  A form, or a block with such a class, that holds
+nearly all of the page's text in several paragraphs is a wrapper around the
+article and stays; reader comments never do.
 
 Null and empty pages give an empty text.  A page may be cut off anywhere and
 may leave elements open.  Time and memory grow with the length of a page.
@@ -32,13 +34,16 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hgroup hr html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
-DROPPED = frozenset("aside button canvas dialog footer form head input menu nav object search select svg".split())
+DROPPED = frozenset("aside button canvas dialog footer head input menu nav object search select svg".split())
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Class names and ids of what isn't part of an article.
 DROPPED_NAMES = re.compile(
     r"(?:ads?|advert(?:s|isement)?|banner|breadcrumbs?|comments?|consent|cookies?|disqus_thread|footer|menu|modal|nav(?:bar|igation)?"
     r"|newsletter|notice|popup|promo|related|respond|share|sidebar|site-header|social|sponsor(?:ed)?)(?:[-_](?:area|bar|box|container|list|section|wrapper|\d+))?"
 )
+COMMENTS = re.compile(r"(?:comment|respond|disqus).*")
+#: How much more text than the rest of the page a wrapper holds, and in how many paragraphs or headings at least.
+WRAPPED, PARAGRAPHS = 3, 2
 #: An element that starts closes open ones of these kinds, up to the enclosing list or table.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl table".split())
@@ -52,9 +57,11 @@ class _Page:
 
     def __init__(self, text: str):
         self.parent, self.name, self.dropped = [-1], ["body"], [False]
+        self.doubtful: set[int] = set()  # elements that are dropped unless they wrap the article
         self.runs: list[tuple[int, str]] = []  # (element, text); text None: a block starts or ends
         self._open, self._counts = [0], {"body": 1}
         self._parse(text)
+        self._settle()
 
     def _start(self, name: str, attributes: str) -> None:
         if name in ("html", "body"):
@@ -74,22 +81,53 @@ class _Page:
         node, up = len(self.parent), self._open[-1]
         self.parent.append(up)
         self.name.append(name)
-        self.dropped.append(self.dropped[up] or self._is_dropped(name, attributes))
+        self.dropped.append(self.dropped[up] or self._is_dropped(name, attributes, node))
         if name not in VOID:
             self._open.append(node)
             self._counts[name] = self._counts.get(name, 0) + 1
 
-    def _is_dropped(self, name: str, attributes: str) -> bool:
+    def _is_dropped(self, name: str, attributes: str, node: int) -> bool:
         if name in DROPPED or name in RAW or name == "header" and not (self._counts.get("article") or self._counts.get("main")):
             return True
+        if name == "form":
+            self.doubtful.add(node)
         if name in ("article", "main") or not attributes:
             return False
         for key, *values in ATTRIBUTE.findall(attributes):
             words = "".join(values).lower().split()
-            if key.lower() == "role" and DROPPED_ROLES.intersection(words) or key.lower() != "role" and any(map(DROPPED_NAMES.fullmatch, words)):
-                return True
+            if key.lower() == "role":
+                if DROPPED_ROLES.intersection(words):
+                    return True
+            elif named := [word for word in words if DROPPED_NAMES.fullmatch(word)]:
+                if any(map(COMMENTS.fullmatch, named)):
+                    return True
+                self.doubtful.add(node)
         return False
 
+    def _settle(self) -> None:
+        """Keeps the doubtful element that wraps the article, if there is one,
+        and those around it; the others are dropped."""
+        if not self.doubtful:
+            return
+        size = len(self.parent)
+        chars, paragraphs, linked = [0] * size, [0] * size, [False] * size
+        for node in range(1, size):
+            linked[node] = linked[self.parent[node]] or self.name[node] == "a"
+        for node, text in self.runs:
+            if text and not self.dropped[node] and not linked[node]:
+                chars[node] += len(text) - text.count(" ")
+        for node in range(size - 1, 0, -1):
+            if node not in self.doubtful and not self.dropped[node]:
+                chars[self.parent[node]] += chars[node]
+                paragraphs[self.parent[node]] += paragraphs[node] + (self.name[node] in ("p", "h1", "h2"))
+        wrapper = max(self.doubtful, key=lambda node: (chars[node], -node))
+        if chars[wrapper] > WRAPPED * chars[0] and paragraphs[wrapper] >= PARAGRAPHS:
+            while wrapper > 0:
+                self.doubtful.discard(wrapper)
+                wrapper = self.parent[wrapper]
+        for node in range(1, size):
+            self.dropped[node] = self.dropped[node] or self.dropped[self.parent[node]] or node in self.doubtful
+
     def _close(self, at: int) -> None:
         for node in self._open[at:]:
             self._counts[self.name[node]] -= 1

@@ -10,7 +10,8 @@ and one that grows comes late.
 
 Documents follow one another in the order of a keyed hash.  Running totals are
 taken over buckets first and inside a bucket after that, so a source that holds
-most of the corpus is spread over many tasks.
+most of the corpus is spread over many tasks.  The last use of a source is cut
+where its target is met, so every source gives its target to the word.
 
 Documents without a source form a source of their own, the last one.  Documents
 of size 0 or null are never taken.  Rows that are equal in every column count
@@ -26,6 +27,8 @@ from bursa.llm.tables import row_hash, written
 
 BUCKET_ROWS = 5_000
 HASH_RANGE = 1 << 40
+#: Columns that the mix adds.
+MIXED = ("source_size", "target", "taken", "positions", "lengths")
 
 
 def word_count(text: Column) -> Column:
@@ -33,6 +36,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The text up to the end of its ``count``-th word."""
+    return F.array_join(F.slice(F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), F.lit(1), count), "")
+
+
 def source_targets(sizes: DataFrame, weights: DataFrame, max_repeats: int = 3) -> DataFrame:
     """Adds ``target`` to ``sizes`` (source, source_size).  The targets add up
     to all sizes; none exceeds ``max_repeats`` times its source.  ``weights``
@@ -60,10 +68,10 @@ def mix_sources(
     docs: DataFrame, weights: DataFrame, size_col: str, source_col: str = "source", max_repeats: int = 3, seed: int = 7
 ) -> DataFrame:
     """Every row of ``docs`` with ``source_size`` and ``target`` of its source,
-    ``taken`` (its size times the number of times the mix uses it) and
-    ``positions`` (where in training, 0 to 1, each use stands).  Columns of
-    ``docs`` with these names are replaced."""
-    docs = docs.drop("source_size", "target", "taken", "positions")
+    ``positions`` (where in training, 0 to 1, each use stands), ``lengths`` (how
+    much of the document each use takes, from its start) and ``taken``, their
+    sum.  Columns of ``docs`` with these names are replaced."""
+    docs = docs.drop(*MIXED)
     held = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
         F.col(source_col).alias("source"),
@@ -85,13 +93,11 @@ def mix_sources(
     running = Window.partitionBy("source", "bucket").orderBy("order", F.xxhash64("doc"))
     inside = F.coalesce(F.sum("size").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranked = held.withColumn("inside", inside).join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("at")))
-    # A use counts if its middle lies within the target, so a source misses its target by half a document at most.
-    middle = F.col("before") + F.col("inside") + F.col("size") / 2
-    uses = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda e: (e * F.col("source_size") + middle) / F.col("target")),
-        lambda u: u <= 1,
-    )
-    ranked = ranked.withColumn("uses", F.when((F.col("size") > 0) & (F.col("target") > 0), uses).otherwise(F.array().cast("array<double>")))
+    start = lambda turn: turn * F.col("source_size") + F.col("before") + F.col("inside")
+    length = lambda turn: F.least(F.round("target").cast("long") - start(turn), F.col("size"))
+    turns = F.filter(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda turn: length(turn) > 0)
+    ranked = ranked.withColumn("turns", turns).withColumn("lengths", F.transform("turns", length))
+    shares = F.transform("turns", lambda turn: (start(turn) + length(turn) / 2) / F.col("target"))
 
     def position(share: Column) -> Column:
         """Progress at which the straight-line weight has used up ``share``."""
@@ -103,12 +109,15 @@ def mix_sources(
         "doc.*",
         "source_size",
         "target",
-        (F.size("uses") * F.col("size")).cast("long").alias("taken"),
-        F.transform("uses", position).alias("positions"),
+        F.aggregate("lengths", F.lit(0).cast("long"), lambda total, taken: total + taken).alias("taken"),
+        F.transform(shares, position).alias("positions"),
+        "lengths",
     )
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
-    """One row per use of a document, range-sorted by training position."""
-    used = mixed.withColumn("position", F.explode("positions")).drop("source_size", "target", "taken", "positions")
+    """One row per use of a document, range-sorted by training position:
+    ``position`` and the ``length`` that it takes."""
+    uses = F.inline(F.arrays_zip(F.col("positions").alias("position"), F.col("lengths").alias("length")))
+    used = mixed.select(*[F.col(f"`{c}`") for c in mixed.columns if c not in (*MIXED, "position", "length")], uses)
     return used.orderBy("position", row_hash(used))

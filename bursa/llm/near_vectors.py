@@ -40,7 +40,7 @@ BATCH = 512
 class _Shard:
     def __init__(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, least: float):
         self.ids, self.copies, self.vectors, self.least = ids, copies, vectors, least
-        self.graph, self.beam, self.audited = SmallWorldGraph(vectors), BEAM, False
+        self.graph, self.beam, self.audited = SmallWorldGraph(vectors), BEAM, 0
         self.joined = np.arange(len(ids))  # members that are known to be connected point to a smaller one
 
     def _root(self, member: int) -> int:
@@ -76,11 +76,17 @@ class _Shard:
         true = int(sum((queries[lo : lo + BATCH] @ self.vectors.T >= self.least).sum() for lo in range(0, len(queries), BATCH)))
         while self.beam < len(self.ids) and len(self.links(queries, self.beam)[0]) < RECALL * true:
             self.beam *= 2
-        self.audited = True
+        self.audited += len(queries)
 
     def search(self, ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
-        if not self.audited:
-            self.audit(queries[:AUDITED])
+        """Links of queries, a slice at a time: a large family has many.  No
+        query is answered before it or ``AUDITED`` others have been audited."""
+        if self.audited < AUDITED:
+            self.audit(queries[: AUDITED - self.audited])
+        parts = [self._linked(ids[lo : lo + BATCH], queries[lo : lo + BATCH]) for lo in range(0, len(ids), BATCH)]
+        return self.rows(*(np.concatenate(column) for column in zip(*parts)))
+
+    def _linked(self, ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         query, member = self.links(queries, self.beam)
         other = self.ids[member] != ids[query]
         query, member = query[other], member[other]
@@ -93,7 +99,7 @@ class _Shard:
                 x, y = (x, y) if self.ids[x] < self.ids[y] else (y, x)
                 self.joined[y] = x
         links = np.add.reduceat(self.copies[member], first) if len(first) else first
-        return self.rows(ids[linked], self.ids[member[first]], links)
+        return ids[linked], self.ids[member[first]], links
 
     def finish(self) -> pa.RecordBatch:
         members = np.flatnonzero(self.joined != np.arange(len(self.ids)))

@@ -40,10 +40,15 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in training order, each as often as the mix uses it, and the
-    ``position`` of each use."""
+    ``position`` of each use.  The last use of a source may be cut."""
     sized = docs.withColumn("words_", mixing.word_count(F.col("text")))
     mixed = mixing.mix_sources(sized, jobs.source_weights(docs), "words_")
-    return mixing.training_order(mixed).select(*docs.columns, "position")
+    used = mixing.training_order(mixed)
+    is_cut = F.col("length") < F.col("words_")
+    used = used.withColumn("text", F.when(is_cut, mixing.first_words(F.col("text"), F.col("length").cast("int"))).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        used = used.withColumn("n_chars", F.when(is_cut, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return used.select(*docs.columns, "position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

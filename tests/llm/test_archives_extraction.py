@@ -52,6 +52,8 @@ TEXT = "Title & more\n\nFirst line goes on.\n\nSecond linked.\n\none\n\ntwo"
         f"<html><body><nav><a href=/>Home</a></nav><!-- <p>no --><article>{ARTICLE}</article><footer>&copy; me</footer>",
         f"<body><div class='menu'><a>x</a></div><div id=main>{ARTICLE}<div class='comments'><p>I disagree, and at length.</div></div><script>'<p>'</script>",
         f"<header><p>Site</header><main><form><p>Sign up</form><header>{ARTICLE}</header><style>p{{}}</style></main><aside><p>More</aside>",
+        f"<nav><a>Home</a></nav><form id=page><div class='sidebar'><p>More</div><div>{ARTICLE}</div><input></form><footer>me</footer>",
+        f"<div class=share><div>{ARTICLE}</div></div><div class='comments'><p>{'I disagree. ' * 50}<p>So do I.</div>",
         ARTICLE,
     ],
 )
@@ -59,7 +61,7 @@ def test_article_is_extracted_whole(page):
     assert extraction.main_text(page) == TEXT
 
 
-@pytest.mark.parametrize("page, text", [(None, ""), ("", ""), ("<p", ""), ("a < b", "a < b"), ("<div>" * 5000 + "deep", "deep"), ("</p></div>x", "x")])
+@pytest.mark.parametrize("page, text", [(None, ""), ("", ""), ("<p", ""), ("a < b", "a < b"), ("<div>" * 5000 + "deep", "deep"), ("</p></div>x", "x"), ("<form><p>Sign up</p><input></form>", "")])
 def test_odd_pages(page, text):
     assert extraction.main_text(page) == text
 

@@ -94,7 +94,9 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     targets = {r.source: r.target for r in got}
     assert sum(targets.values()) == pytest.approx(total)
     for source, target in targets.items():
-        assert abs(sum(r.taken for r in got if r.source == source) - target) <= 20
+        assert sum(r.taken for r in got if r.source == source) == round(target)
+    assert all(len(r.positions) == len(r.lengths) and sum(r.lengths) == r.taken for r in got)
+    assert sum(any(n < r.size for n in r.lengths) for r in got) <= len(targets)
     again = _mixed(spark, rows[::-1]).collect()
     assert Counter(map(str, got)) == Counter(map(str, again))
 
@@ -119,6 +121,11 @@ def test_mixing_an_empty_table(spark):
     assert _mixed(spark, []).count() == 0
 
 
+def test_first_words_end_with_a_word(spark):
+    rows = spark.createDataFrame([(" a\u00a0b  c\td ", n) for n in (1, 2, 3, 9)], "t string, n int")
+    assert [r[0] for r in rows.select(mixing.first_words(F.col("t"), F.col("n"))).collect()] == [" a\u00a0b", " a\u00a0b  c", " a\u00a0b  c\td", " a\u00a0b  c\td "]
+
+
 def test_word_count_uses_ascii_space_only(spark):
     rows = spark.createDataFrame([("a b c\td",), (" \n",), (None,)], "t string")
     assert [r[0] for r in rows.select(mixing.word_count(F.col("t"))).collect()] == [3, 0, 0]

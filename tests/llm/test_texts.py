@@ -149,3 +149,18 @@ def test_quotes_link_messages(spark):
         (1, None): (None, None, None, 0),
     }
     assert quotations.link_quotations(messages.limit(0)).count() == 0
+
+
+def test_quotes_wrapped_anew_and_deeper_ones_link(spark):
+    # Made-up threads: in 1 a quote has other line breaks; in 2 the directly quoted message is missing.
+    rows = [
+        (1, 1, "The first sentence runs on\nfor two lines. A second one\nfollows."),
+        (1, 2, "> The first sentence\n> runs on for two\n> lines.\nIndeed."),
+        (2, 1, "Where is it?"),
+        (2, 3, ">> Where is it?\n> It was deleted.\nThanks."),
+        (3, 1, "word " * 50_000 + "\x01end."),
+        (3, 2, ">" * 3_000 + " deep"),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, text string").selectExpr("*", "1 as thread", "2 as at", "3 as thread_")
+    got = {(r.conv_id, r.turn): r.reply_to for r in quotations.link_quotations(messages).collect()}
+    assert got == {(1, 1): None, (1, 2): 1, (2, 1): None, (2, 3): 1, (3, 1): None, (3, 2): None}
