@@ -68,3 +68,14 @@ def test_bars_stream_rollup_after_restart(spark, sf001):
     late = bars.where(bars_stream.is_late())
     assert spark.read.parquet(f"{out}/late_bars").count() == late.count()
     assert got.agg(F.sum("bars")).first()[0] == bars.count() - late.count()
+
+
+def test_tables_that_are_folders_of_files_are_streamed_whole(spark, tiny):
+    land = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("price_bars", "stock_news", "market_news", "filings"):
+        read_table(spark, tiny, name).repartition(3).write.parquet(f"{land}/{name}.parquet")
+    bars = read_table(spark, tiny, "price_bars").where(F.col("Date").isNotNull() & ~bars_stream.is_late())
+    assert bars_stream.run_bars_stream_daily_rollup(spark, land).agg(F.sum("bars")).first()[0] == bars.count() > 0
+    articles = sum(read_table(spark, tiny, name).count() for name in ("stock_news", "market_news"))
+    assert news_stream.run_news_stream_summarize(spark, land).count() == articles > 0
+    assert filings_stream.run_filings_stream_enrich(spark, land).count() == filings.enrich(read_table(spark, tiny, "filings")).count() > 0
