@@ -97,18 +97,19 @@ def closes_around(events: DataFrame, bars: DataFrame, tz: str = MARKET_TZ) -> Da
     """``events`` (with ``ticker`` and ``day``) beside the ticker's mean close on
     the last day before and the first day after that has one, and their
     ``ratio``.  Only distinct days of events are looked up, so neither a busy
-    ticker nor a busy day meets all bars."""
+    ticker nor a busy day meets all bars.  Both windows grow from one end of a
+    ticker's days, so each day is read once for either."""
     closes = close_by_period(bars, "daily", tz).where(F.col("avg_close").isNotNull() & ~F.isnan("avg_close"))
     closes = closes.select("ticker", F.col("period").alias("day"), F.struct(F.col("period").alias("day"), F.col("avg_close").alias("close")).alias("known"))
     asked = events.select("ticker", "day").distinct()
     line = closes.withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-    along = Window.partitionBy("ticker").orderBy(F.unix_date("day"))
+    earlier, later = (Window.partitionBy("ticker").orderBy(o).rangeBetween(Window.unboundedPreceding, -1) for o in (F.unix_date("day"), -F.unix_date("day")))
     found = line.select(
         "ticker",
         "day",
         "asked",
-        F.last("known", ignorenulls=True).over(along.rangeBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.first("known", ignorenulls=True).over(along.rangeBetween(1, Window.unboundedFollowing)).alias("after"),
+        F.last("known", ignorenulls=True).over(earlier).alias("before"),
+        F.last("known", ignorenulls=True).over(later).alias("after"),
     )
     around = found.where("asked").select(
         "ticker",

@@ -100,3 +100,9 @@ def test_closes_around_equal_a_direct_search(spark):
         assert (r.day_before, r.close_before, r.day_after, r.close_after) == (before, closes.get(before), after, closes.get(after))
         want = closes[after] / closes[before] if before and after and closes[before] else None
         assert r.ratio == want
+
+
+def test_closes_around_reads_no_series_again_for_each_day(spark):
+    events = spark.createDataFrame([(1, "A.JK", dt.date(2024, 1, 2))], "n int, ticker string, day date")
+    plan = market.closes_around(events, _bars(spark, [("A.JK", (2024, 1, 1), 5.0, 1, 0.0)]))._jdf.queryExecution().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
