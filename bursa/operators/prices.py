@@ -3,9 +3,11 @@
 A rollup is the plain mean of Open, Close, High, Low and Volume over the bars
 of one ticker and one exchange-calendar period.  Means skip NULL, propagate
 NaN and are NULL when a group has no value.  The three intervals are built
-in one pass: bars are combined to (sum, count) states per day, map-side first,
-so a hot ticker's many bars leave each task as one row per day, and the days
-are added up to months and years.
+in one pass: bars are combined to (sum, count) states per ticker and day, so a
+hot ticker's bars spread over many tasks, and the days, at most one row per day
+of the calendar, are then gathered by ticker and added up to months and years.
+The number of tasks follows the number of bars, so a task's memory doesn't grow
+with the table.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from bursa.functions.calendar import MARKET_TZ, days_between, local_day, months_
 from bursa.functions.keys import ticker_key
 from bursa.schemas import AVG_COLUMNS, AVG_SOURCES, INTERVALS, PERIOD_NAMES, PRICE_BARS
 
+#: Bars that a task of the rollups combines, on average.
+TASK_BARS = 200_000
 BAR_COLUMNS = tuple(f.name for f in PRICE_BARS.fields)
 
 
@@ -80,8 +84,11 @@ def yearly_rollup(bars: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
 
 def day_partials(bars: DataFrame, tz: str = MARKET_TZ) -> DataFrame:
     """Per (ticker, day): number of bars and, per price column, the sum and the
-    count of non-null values.  Sums keep NaN, so means built from them do too."""
-    return _state_aggregate(dated_bars(bars, tz), ["ticker", "day"])
+    count of non-null values.  Sums keep NaN, so means built from them do too.
+    Partitioned by ticker, into as many tasks as the number of bars asks for."""
+    tasks = 1 + bars.count() // TASK_BARS
+    spread = dated_bars(bars, tz).select("ticker", "day", *AVG_SOURCES.values()).repartition(tasks, "ticker", "day")
+    return _state_aggregate(spread, ["ticker", "day"]).repartition(tasks, "ticker")
 
 
 def _state_aggregate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,7 +102,8 @@ def _state_aggregate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def rollup_states(bars: DataFrame, intervals: Sequence[str] = INTERVALS, tz: str = MARKET_TZ) -> DataFrame:
     """Mergeable rollup state of every interval: bars are combined to days
     first, and each day is then added to its periods.  Columns: ticker,
-    interval, period, bars and per price column ``sum_*`` and ``n_*``."""
+    interval, period, bars and per price column ``sum_*`` and ``n_*``.  The
+    result is partitioned by ticker."""
     keys = F.array(
         *[F.struct(F.lit(i).alias("interval"), period_start(F.col("day"), i).alias("period")) for i in intervals]
     )

@@ -212,3 +212,12 @@ def test_large_partitions_are_split_on_write(spark):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
     files = spark.read.parquet(target).select("month", F.input_file_name().alias("file")).distinct()
     assert files.where("month = 'large'").count() > 1
+
+
+def test_more_bars_are_packed_in_more_tasks(spark, tiny, monkeypatch):
+    bars = read_table(spark, tiny, "price_bars")
+    whole = prices.pack_series(prices.all_rollups(bars), price_jobs.SAVED_AT).select("ticker", "interval", F.size("data")).collect()
+    monkeypatch.setattr(prices, "TASK_BARS", bars.count() // 20)
+    packed = prices.pack_series(prices.all_rollups(bars), price_jobs.SAVED_AT)
+    assert packed.rdd.getNumPartitions() >= 20
+    assert sorted(packed.select("ticker", "interval", F.size("data")).collect()) == sorted(whole)
