@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from bursa.llm import exact_search, near_vectors
+from bursa.llm import exact_search, near_vectors, vectors
 from bursa.llm.components import connected_components
 from bursa.llm.small_world import SmallWorldGraph
 
@@ -74,3 +74,18 @@ def test_searching_few_or_no_vectors(spark):
     assert sorted(map(tuple, exact_search.search_exactly(two, two, 5).collect())) == [(1, 1, 2, 3.0), (2, 1, 1, 3.0)]
     assert exact_search.search_exactly(two.limit(0), two.limit(0), 5).count() == 0
     assert near_vectors.link_vectors(two.limit(0)).count() == 0
+
+
+def test_two_shards_are_searched_one_way_only(spark, monkeypatch):
+    sent = []
+
+    def search_shards(members, queries, *rest):
+        sent.append((queries.count(), rest[0]))
+        return vectors.search_shards(members, queries, *rest)
+
+    monkeypatch.setattr(near_vectors, "search_shards", search_shards)
+    rows = np.vstack([np.eye(16)] * 3 + [np.eye(16) + 0.01])  # 16 pairs of different vectors, one of each three times
+    got = near_vectors.link_vectors(spark.createDataFrame([(i, r.tolist(), 0) for i, r in enumerate(rows)], VECTORS)).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got} == {(i, 3, i % 16) for i in range(64)}
+    (queries, shards), = sent
+    assert queries == 32 * (shards // 2 + 1)
