@@ -9,8 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
-from bursa.sources import compaction
-from bursa.sources.tables import read
+from bursa.sources import compaction, sinks
+from bursa.sources.tables import read, read_folders
 
 SCHEMA = T.StructType().add("ticker", "string").add("interval", "string").add("period", "integer").add("value", "double")
 KEYS = ("interval", "ticker")
@@ -88,3 +88,26 @@ def test_a_refresh_after_a_stop_is_kept(spark, table, monkeypatch):
     want = _rows(spark, table)
     compaction.compact(spark, table, SCHEMA, KEYS)
     assert _rows(spark, table) == want and want[("A.JK", "daily", 9, 9.0)] == 1
+
+
+def test_more_folders_are_merged_in_more_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr(sinks, "TASK_FOLDERS", 1)
+    compaction.compact(spark, table, SCHEMA, KEYS)
+    tasks = {file.split("-")[1] for folder, (file,) in _files(table).items() if not folder.endswith("ONE")}
+    assert len(tasks) > 1
+
+
+def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
+    path = str(tmp_path / "many")
+    rows = spark.range(80).selectExpr("concat('T', id) as ticker", "'daily' as interval", "1 as period", "1.0D as value")
+    rows.coalesce(1).write.partitionBy(*KEYS).parquet(path)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "")
+    try:
+        found = read_folders(spark, path, SCHEMA)
+    finally:
+        context._jsc.clearJobGroup()
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 2 * context.defaultParallelism
+    assert found.count() == 80
