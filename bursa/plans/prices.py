@@ -62,7 +62,8 @@ def run_pack_series(spark: SparkSession, tables_dir: str, saved_at: dt.datetime
 def seed_store(spark: SparkSession, tables_dir: str, store_dir: str) -> None:
     """Write the landed series documents as the flat store partitioned by
     interval and ticker."""
-    sinks.write_partitioned(_store(spark, tables_dir), store_dir, STORE_KEYS)
+    series_saved = read_table(spark, tables_dir, "stored_series").count()
+    sinks.write_folders(_store(spark, tables_dir), store_dir, STORE_KEYS, series_saved)
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def refresh_store(
     window = prices.select_price_history(bars, tickers, as_of)
     states = prices.rollup_states(window)
     fresh = prices.rollups_from_states(states).withColumn("saved_at", F.lit(saved_at).cast("timestamp"))
-    sinks.replace_partitions(fresh.select(*[f.name for f in schemas.SERIES_ROWS.fields]), store_dir, STORE_KEYS)
+    folders = len(schemas.INTERVALS) * window.select("ticker").distinct().count()
+    sinks.write_folders(fresh.select(*schemas.SERIES_ROWS.fieldNames()), store_dir, STORE_KEYS, folders, replace=True)
     return states
 
 

@@ -221,3 +221,18 @@ def test_more_bars_are_packed_in_more_tasks(spark, tiny, monkeypatch):
     packed = prices.pack_series(prices.all_rollups(bars), price_jobs.SAVED_AT)
     assert packed.rdd.getNumPartitions() >= 20
     assert sorted(packed.select("ticker", "interval", F.size("data")).collect()) == sorted(whole)
+
+
+def test_more_series_are_stored_in_more_tasks(spark, tiny, monkeypatch):
+    from bursa.sources import sinks
+
+    monkeypatch.setattr(sinks, "TASK_FOLDERS", 1)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    price_jobs.seed_store(spark, tiny, out)
+    folders = price_jobs.read_store(spark, out).select("interval", "ticker").distinct().count()
+    assert spark.read.parquet(out).select(task).distinct().count() > folders // 3
+    price_jobs.refresh_store(spark, read_table(spark, tiny, "price_bars"), out)
+    fresh = spark.read.parquet(out).where(F.col("saved_at") == F.lit(price_jobs.SAVED_AT))
+    folders = fresh.select("interval", "ticker").distinct().count()
+    assert fresh.select(task).distinct().count() > folders // 3
